@@ -54,13 +54,13 @@ def strict_iso_date(text: Column | str) -> Column:
     """Parse ``YYYY-MM-DD`` with an optional ``T00:00:00``; NULL unless a real calendar date."""
     t = F.col(text) if isinstance(text, str) else text
     day = F.regexp_extract(t, r"^(\d{4}-\d{2}-\d{2})(T00:00:00)?$", 1)
-    return F.when(day != F.lit(""), F.try_to_date(day, F.lit("yyyy-MM-dd")))
+    return F.when(day != F.lit(""), F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def date_part_of_text(text: Column | str) -> Column:
     """The date in the first ten characters of an ISO date or datetime text."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
 
 
 def day_range(start: Column, stop: Column) -> Column:
