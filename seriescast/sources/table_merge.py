@@ -1,0 +1,82 @@
+"""Merging changed rows into Parquet tables partitioned for partial rewrites.
+
+A merge rewrites only the partitions that the changed rows touch (dynamic
+partition overwrite). The new content of those partitions is checkpointed
+to the shared checkpoint folder first, which cuts its lineage from the
+files about to be replaced. Both merges are idempotent: applying the same
+changes twice leaves the table as it was after the first time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from seriescast.session import checkpoint_root
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def _write_partitions(merged: DataFrame, path: str, partition_col: str) -> None:
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def replace_rows(
+    spark: SparkSession,
+    path: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    partition_col: str,
+) -> None:
+    """Replace the rows with the keys of ``changes`` (NULL keys match NULL) and add new ones.
+
+    ``changes`` must carry ``partition_col`` and at most one row per key.
+    """
+    checkpoint_root(spark)
+    keys = list(keys)
+    if path_exists(spark, path):
+        touched = changes.select(partition_col).distinct()
+        existing = spark.read.schema(changes.schema).parquet(path).join(touched, partition_col, "left_semi")
+        cond = [existing[k].eqNullSafe(changes[k]) for k in keys]
+        kept = existing.join(changes.select(*keys), cond, "left_anti")
+        merged = kept.unionByName(changes.select(*existing.columns))
+    else:
+        merged = changes
+    _write_partitions(merged.checkpoint(), path, partition_col)
+
+
+def keep_latest(
+    spark: SparkSession,
+    path: str,
+    changes: DataFrame,
+    key: str,
+    order: Sequence,
+    partition_col: str,
+) -> None:
+    """Merge ``changes`` keeping, per ``key``, the row greatest in ``order`` among stored and new rows.
+
+    Keeping a maximum is idempotent and commutative, so batches may be
+    applied in any split, and a batch applied twice changes nothing.
+    """
+    checkpoint_root(spark)
+    if path_exists(spark, path):
+        touched = changes.select(partition_col).distinct()
+        existing = spark.read.schema(changes.schema).parquet(path).join(touched, partition_col, "left_semi")
+        candidates = existing.unionByName(changes.select(*existing.columns))
+    else:
+        candidates = changes
+    w = Window.partitionBy(key).orderBy(*order)
+    merged = candidates.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
+    _write_partitions(merged.checkpoint(), path, partition_col)

@@ -62,3 +62,15 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SCORE_RESPONSES)
+
+
+def read_stream(spark: SparkSession, folder: str, like: DataFrame, max_files_per_batch: int = 1) -> DataFrame:
+    """A stream of the Parquet files arriving in ``folder``, with the schema of ``like``.
+
+    Files are taken oldest first, ``max_files_per_batch`` per micro-batch.
+    """
+    return (
+        spark.readStream.schema(like.schema)
+        .option("maxFilesPerTrigger", max_files_per_batch)
+        .parquet(folder)
+    )
