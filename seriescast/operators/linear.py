@@ -84,3 +84,22 @@ def fit_weekday_line(frame: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Da
 
 def weekday_line_at(level: str = "level", slope: str = "slope", ds: str = "ds") -> F.Column:
     return F.col(level) + F.col(slope) * epoch_day(ds).cast("double")
+
+
+def add_series_line(prepared: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, value: str = "sales") -> DataFrame:
+    """Adds the least-squares line of each series' clean rows to every row of the series.
+
+    Columns ``intercept, slope, n_fit`` and ``is_fitted`` (two distinct clean
+    days). The moments are window aggregates over the series partition, so
+    scoring holdout rows needs neither a join back to a fit table nor a
+    second pass over the prepared rows.
+    """
+    w = Window.partitionBy(*keys)
+    y = F.when(F.col("is_clean"), F.col(value).cast("double"))
+    x = F.when(F.col("is_clean"), epoch_day("date").cast("double"))
+    return (
+        prepared.withColumn("intercept", F.regr_intercept(y, x).over(w))
+        .withColumn("slope", F.regr_slope(y, x).over(w))
+        .withColumn("n_fit", F.regr_count(y, x).over(w))
+        .withColumn("is_fitted", (F.col("n_fit") >= 2) & (F.regr_sxx(y, x).over(w) > 0))
+    )

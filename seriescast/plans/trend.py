@@ -7,7 +7,7 @@ rows and scoring add no shuffle of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriescast.functions.dates import iso_weekday, offsets
@@ -96,10 +96,11 @@ def _holdout_rows(prepared: DataFrame) -> DataFrame:
 
 def holdout_accuracy_trend_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store MAE, MSE, RMSE and MAPE of the fitted line at each holdout row's own date."""
-    prepared = prepared_series(spark, data_dir)
-    fits = linear.fit_line(prepare.to_model_frame(prepared, KEYS), KEYS).select("store", "intercept", "slope")
-    scored = join_null_safe(fits, _holdout_rows(prepared), KEYS, "left").withColumn("yhat", linear.line_at())
-    return scored.groupBy("store").agg(*error_aggregates())
+    lined = linear.add_series_line(prepared_series(spark, data_dir), KEYS)
+    holdout = lined.where(F.col("is_fitted") & F.col("is_holdout")).select(
+        "store", F.col("date").alias("ds"), F.col("sales").cast("double").alias("y"), "intercept", "slope"
+    )
+    return holdout.withColumn("yhat", linear.line_at()).groupBy("store").agg(*error_aggregates())
 
 
 HOLDOUT_ACCURACY_TREND_WEEKLY_SQL = _WEEKLY_FIT_CTE + _HOLDOUT_METRICS + f"""
@@ -223,10 +224,12 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, cutoffs: int = C
         .withColumn("is_holdout", F.col("rank") <= F.col("cutoff") * HORIZON + HORIZON)
     )
     prepared = prepare.add_cleaning(prepare.add_outlier_bounds(cut, keys))
-    fits = linear.fit_line(prepare.to_model_frame(prepared, keys), keys).select(*keys, "intercept", "slope")
-    tail = prepare.train_split(prepared).groupBy(*keys).agg(F.max("date").alias("cutoff_ds"))
-    hold = prepare.holdout_split(prepared).select(*keys, F.col("date").alias("ds"), F.col("sales").cast("double").alias("y"))
-    scored = join_null_safe(join_null_safe(fits, tail, keys), hold, keys).withColumn("yhat", linear.line_at())
+    lined = linear.add_series_line(prepared, keys).withColumn(
+        "cutoff_ds", F.max(F.when(~F.col("is_holdout"), F.col("date"))).over(Window.partitionBy(*keys))
+    )
+    scored = lined.where(F.col("is_fitted") & F.col("is_holdout")).select(
+        *keys, "cutoff_ds", F.col("date").alias("ds"), F.col("sales").cast("double").alias("y"), "intercept", "slope"
+    ).withColumn("yhat", linear.line_at())
     return (
         scored.groupBy(*keys, "cutoff_ds")
         .agg(*error_aggregates(which=("n_eval", "mae", "rmse")))
