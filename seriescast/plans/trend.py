@@ -164,6 +164,14 @@ def future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.future_dates(clean_frame(spark, data_dir), KEYS, HORIZON).select("store", "ds", "is_future")
 
 
+SEASONAL_FEATURES_SQL = _LABELLED_CTE + """
+SELECT CAST(store AS INTEGER) AS store, ds,
+  [""" + ", ".join(f"{f}(2 * pi() * {n} * d / 7.0)" for n in range(1, WEEKLY_ORDER + 1) for f in ("sin", "cos")) + """] AS weekly,
+  [""" + ", ".join(f"{f}(2 * pi() * {n} * d / 365.25)" for n in range(1, YEARLY_ORDER + 1) for f in ("sin", "cos")) + """] AS yearly
+FROM (SELECT store, date AS ds, CAST(date - DATE '1970-01-01' AS DOUBLE) AS d FROM clean)
+"""
+
+
 def seasonal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly (order 3) and yearly (order 10) Fourier terms for every cleaned (store, ds)."""
     frame = clean_frame(spark, data_dir)

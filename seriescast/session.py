@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     not survive the loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:

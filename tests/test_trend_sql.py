@@ -18,6 +18,7 @@ CASES = [
     (trend.forecast_from_holdout_start, trend.FORECAST_FROM_HOLDOUT_START_SQL),
     (trend.future_dates, trend.FUTURE_DATES_SQL),
     (trend.rolling_origin_backtest, trend.ROLLING_ORIGIN_BACKTEST_SQL),
+    (trend.seasonal_features, trend.SEASONAL_FEATURES_SQL),
 ]
 
 
