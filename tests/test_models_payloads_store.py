@@ -171,3 +171,23 @@ def test_model_store_registers_once_per_run(spark):
     models.withColumn("run_id", F.lit("other")).write.parquet(model_store.model_path(root, "a.b.n", "1"))
     with pytest.raises(FileExistsError):
         model_store.register(spark, root, models, "a.b.n", "run-x")
+
+
+def test_daily_quantile_sketch_stays_within_one_percent_rank_error(spark, sf_mid):
+    got = {r.store: r for r in series.approx_daily_sales_quantiles(spark, sf_mid).collect()}
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW sales_facts AS SELECT * FROM read_parquet('{os.path.join(sf_mid, 'sales_facts.parquet')}')")
+    per_store: dict = {}
+    for store, _, sales in con.execute(series.DAILY_TOTALS_SQL).fetchall():
+        if sales is not None:
+            per_store.setdefault(store, []).append(float(sales))
+    assert set(per_store) == set(got)
+    for store, values in per_store.items():
+        values.sort()
+        n = len(values)
+        r = got[store]
+        assert r.n == n and r.p50 <= r.p90
+        for q, p in ((r.p50, 0.5), (r.p90, 0.9)):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == q]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
