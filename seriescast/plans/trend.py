@@ -141,13 +141,19 @@ WHERE d.ds >= hs.start
 
 def forecast_from_holdout_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line forecasts over cleaned days and the horizon, kept from each store's first holdout day on."""
-    prepared = prepared_series(spark, data_dir)
-    frame = prepare.to_model_frame(prepared, KEYS)
-    fits = linear.fit_line(frame, KEYS).select("store", "intercept", "slope")
-    dates = forecast.future_dates(frame, KEYS, HORIZON)
-    start = prepare.holdout_split(prepared).groupBy("store").agg(F.min("date").alias("_start"))
-    out = join_null_safe(join_null_safe(dates, fits, KEYS), start, KEYS)
-    return out.where(F.col("ds") >= F.col("_start")).withColumn("yhat", linear.line_at()).select("store", "ds", "yhat")
+    w = Window.partitionBy(*KEYS)
+    lined = (
+        linear.add_series_line(prepared_series(spark, data_dir), KEYS)
+        .where(F.col("is_fitted"))
+        .withColumn("_start", F.min(F.when(F.col("is_holdout"), F.col("date"))).over(w))
+        .withColumn("_last", F.max(F.when(F.col("is_clean"), F.col("date"))).over(w))
+    )
+    history = lined.where(F.col("is_clean")).select("store", F.col("date").alias("ds"), "intercept", "slope", "_start")
+    ahead = lined.where(F.col("date") == F.col("_last")).select(
+        "store", F.explode(offsets(1, HORIZON)).alias("_h"), "_last", "intercept", "slope", "_start"
+    ).select("store", F.date_add("_last", F.col("_h")).alias("ds"), "intercept", "slope", "_start")
+    out = history.unionByName(ahead).where(F.col("ds") >= F.col("_start"))
+    return out.withColumn("yhat", linear.line_at()).select("store", "ds", "yhat")
 
 
 FUTURE_DATES_SQL = _LABELLED_CTE + f"""
