@@ -8,7 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriescast.llm.exact_dedup import exact_duplicates
+from seriescast.llm.html_text import extract_main_text
+from seriescast.llm.language import identify_languages, train_language_model
 from seriescast.llm.packing import pack_documents
+from seriescast.llm.sharding import shard_by_bytes
 from seriescast.llm.tables import new_folder
 from seriescast.llm.token_files import read_token_files, write_token_files
 from seriescast.llm.token_ids import tokenizer_spec
@@ -40,3 +44,35 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page: page_id, url, text (empty if there is none), n_chars."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def languages_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that a third of the documents (``held_out``) takes no part in."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes: doc_id, size, text_crc32, law, shard, slot, grown_shard."""
+    sharded = shard_by_bytes(read_table(spark, data_dir, "documents"), n_shards=40)
+    return sharded.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts: doc_id, keep_id, group_size, kept, text_sha256."""
+    return exact_duplicates(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
+    )

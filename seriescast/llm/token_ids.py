@@ -26,8 +26,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SPACE_RUN = r"[\s\x0b\x{85}\pZ] "
 
 #: Bytes of text encoded at a time, and words remembered, which bound a worker's memory.
-SLICE_BYTES = 8 << 20
-REMEMBERED_WORDS = 400_000
+SLICE_BYTES = 6 << 20
+REMEMBERED_WORDS = 300_000
 
 
 def tokenizer_spec(spark: SparkSession, path: str | None = None) -> str:
@@ -141,21 +141,22 @@ def _stretches(flags: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip([0, *edges], [*edges, len(flags)])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches in pieces of about SLICE_BYTES of text, at least one row each."""
-    for batch in batches:
-        size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        piece = (np.cumsum(size, dtype=np.int64) - size) // SLICE_BYTES
-        if len(piece):
-            for a, b in _stretches(piece):
-                yield batch.slice(a, b - a)
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in pieces of about SLICE_BYTES, at least one text each."""
+    size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    piece = (np.cumsum(size, dtype=np.int64) - size) // SLICE_BYTES
+    if len(piece):
+        for a, b in _stretches(piece):
+            yield texts.slice(a, b - a)
 
 
 def encoded_rows(batches: Iterator[pa.RecordBatch], spec: str, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
     """(doc_id, ids with ``end_id`` after them) of each row of (doc_id, text)."""
     encoder = TextEncoder(spec)
-    for batch in slices(batches):
-        ids, lengths = encoder.encode(batch["text"])
-        ends = np.cumsum(lengths)
-        for doc_id, a, b in zip(batch["doc_id"].to_pylist(), ends - lengths, ends):
-            yield doc_id, np.append(ids[a:b], np.uint32(end_id))
+    for batch in batches:
+        doc_ids = iter(batch["doc_id"].to_pylist())
+        for texts in text_slices(batch["text"]):
+            ids, lengths = encoder.encode(texts)
+            ends = np.cumsum(lengths)
+            for a, b in zip(ends - lengths, ends):
+                yield next(doc_ids), np.append(ids[a:b], np.uint32(end_id))
