@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seriescast.llm.exact_dedup import exact_duplicates
 from seriescast.llm.html_text import extract_main_text
 from seriescast.llm.language import identify_languages, train_language_model
+from seriescast.llm.near_join import near_duplicates
 from seriescast.llm.packing import pack_documents
 from seriescast.llm.sharding import shard_by_bytes
 from seriescast.llm.tables import new_folder
@@ -76,3 +77,8 @@ def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256"
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: doc_id, class_id (its smallest doc_id), n_links (similar texts)."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
