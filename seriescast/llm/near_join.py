@@ -64,11 +64,32 @@ def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return np.split((found & np.uint64(0xFFFFFFFF)).astype(np.uint32), edges)
 
 
-def chosen_paths(grams: np.ndarray, path: int, threshold: float) -> np.ndarray:
-    """The buckets below ``path`` for a set: one for each n-gram that the path's random order puts below the limit."""
-    keys = _mixed(grams.astype(np.uint64) ^ _mixed(np.uint64([path & (2**64 - 1)])))
-    limit = min(2**64 - 1, int(2**64 / (threshold * max(1, len(grams)))))
-    return _mixed(keys[keys <= np.uint64(limit)] + np.uint64(1)).view(np.int64)
+def packed(grams: np.ndarray) -> bytes:
+    """A sorted set as the bytes of its steps, all lowest bytes first: the high bytes are mostly zero and compress."""
+    return np.diff(grams, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(raw: bytes) -> np.ndarray:
+    """The set that ``packed`` was given."""
+    steps = np.frombuffer(raw, np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view("<u4").reshape(-1), dtype=np.uint32)
+
+
+def chosen_paths(grams: np.ndarray, paths: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """(path, bucket below it) for a set: each path's random order of n-grams puts some of the set's below the limit."""
+    keys = _mixed(grams.astype(np.uint64)[None, :] ^ _mixed(paths.view(np.uint64))[:, None])
+    chosen = keys <= np.uint64(min(2**64 - 1, int(2**64 / (threshold * max(1, len(grams))))))
+    return paths[np.nonzero(chosen)[0]], _mixed(keys[chosen] + np.uint64(1)).view(np.int64)
+
+
+def path_tree(grams: np.ndarray, runs: int, threshold: float) -> list[tuple[int, int, int]]:
+    """(level, path, bucket below it) for a set, from the runs down to the last split."""
+    found, paths = [], np.arange(runs, dtype=np.int64)
+    for level in range(SPLITS + 1):
+        above, paths = chosen_paths(grams, paths, threshold)
+        found.append((np.full(len(paths), level, np.int32), above, paths))
+        paths = np.unique(paths)
+    return [np.concatenate(x) for x in zip(*found)]
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -149,21 +170,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
             at = 0
             for texts in text_slices(batch["text"]):
                 sets = ngram_sets(texts, words)
-                buckets = [np.unique(np.concatenate([chosen_paths(s, run, threshold) for run in range(runs)])) for s in sets]
-                raw = [s.tobytes() for s in sets]
+                trees = [path_tree(s, runs, threshold) for s in sets]
+                ends = np.cumsum([0, *(len(t[0]) for t in trees)])
+                tree = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*trees)], ["level", "above", "bucket"])
+                raw = [packed(s) for s in sets]
                 nodes = [hashlib.blake2b(b, digest_size=16).digest() for b in raw]
-                columns = [batch["doc_id"].slice(at, len(texts)), pa.array(nodes), pa.array(buckets, pa.list_(pa.int64())), pa.array(raw)]
+                columns = [batch["doc_id"].slice(at, len(texts)), pa.array(nodes), pa.ListArray.from_arrays(ends, tree), pa.array(raw)]
                 at += len(texts)
-                yield pa.record_batch(columns, names=["doc_id", "node", "buckets", "grams"])
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                chosen_paths(np.frombuffer(grams, np.uint32), bucket, threshold)
-                for bucket, grams in zip(batch["bucket"].to_pylist(), batch["grams"].to_pylist())
-            ]
-            nodes = batch["node"].take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-            yield pa.record_batch([nodes, pa.array(np.concatenate(found))], names=["node", "bucket"])
+                yield pa.record_batch(columns, names=["doc_id", "node", "paths", "grams"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, ["bucket", "one", "other"]):
@@ -173,7 +187,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
             first, links = compare_bucket(
                 group["bucket"][0].as_py(),
                 group["block"].to_numpy(),
-                [np.frombuffer(g, np.uint32) for g in group["grams"].to_pylist()],
+                [unpacked(g) for g in group["grams"].to_pylist()],
                 [np.array(b, np.int64) for b in group["buckets"].to_pylist()],
                 threshold,
             )
@@ -184,7 +198,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
             )
 
     sets = written(
-        docs.select("doc_id", "text").mapInArrow(to_sets, "doc_id long, node binary, buckets array<long>, grams binary"), "ngram-sets"
+        docs.select("doc_id", "text").mapInArrow(to_sets, "doc_id long, node binary, paths array<struct<level int, above long, bucket long>>, grams binary"),
+        "ngram-sets",
     )
 
     def sized(cells: DataFrame) -> DataFrame:
@@ -192,26 +207,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
         sizes = cells.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         return written(cells.join(sizes, "bucket"), "buckets")
 
-    def with_grams(nodes: DataFrame) -> DataFrame:
-        """``nodes`` with their sets, each set once however many copies it has."""
-        needed = nodes.select("node").distinct()
-        once = sets.select("node", "grams").join(needed, "node", "left_semi").groupBy("node").agg(F.first("grams").alias("grams"))
-        return nodes.join(once, "node")
-
-    cells = sized(sets.select("node", F.explode("buckets").alias("bucket")).distinct())
+    paths = sets.select("node", F.explode("paths").alias("path")).select("node", "path.*")
+    cells = sized(paths.where("level = 0").select("node", "bucket").distinct())
     done = cells.where(F.col("n") <= BLOCK)
-    for _ in range(SPLITS):
-        large = cells.where(F.col("n") > BLOCK)
+    for level in range(1, SPLITS + 1):
+        large = cells.where(F.col("n") > BLOCK).select(F.col("bucket").alias("above")).distinct()
         if large.isEmpty():
             break
-        cells = sized(with_grams(large).select("node", "bucket", "grams").mapInArrow(split, "node binary, bucket long").distinct())
+        below = paths.where(F.col("level") == level).join(large, "above", "left_semi")
+        cells = sized(below.select("node", "bucket").distinct())
         done = done.union(cells.where(F.col("n") <= BLOCK))
-    done = done.union(cells.where(F.col("n") > BLOCK))
+    done = done.union(cells.where(F.col("n") > BLOCK)).groupBy("node").agg(F.collect_set(F.struct("bucket", "n")).alias("cells"))
 
+    # Each set is needed once, however many copies it has.
+    once = sets.select("node", "grams").join(done, "node", "left_semi").groupBy("node").agg(F.first("grams").alias("grams"))
     blocks = F.ceil(F.col("cell.n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     placed = (
-        with_grams(done.groupBy("node").agg(F.collect_set(F.struct("bucket", "n")).alias("cells")))
+        once.join(done, "node")
         .select("node", "grams", F.col("cells.bucket").alias("buckets"), F.explode("cells").alias("cell"))
         .select("node", "grams", "buckets", "cell.bucket", blocks.alias("blocks"))
         .withColumn("block", own)
