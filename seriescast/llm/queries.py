@@ -5,15 +5,20 @@ Each function takes (spark, data_dir) and runs over the whole table.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriescast.llm.decontaminate import find_leaks
 from seriescast.llm.exact_dedup import exact_duplicates
 from seriescast.llm.html_text import extract_main_text
 from seriescast.llm.language import identify_languages, train_language_model
+from seriescast.llm.line_templates import drop_recurring_lines
 from seriescast.llm.near_join import near_duplicates
 from seriescast.llm.packing import pack_documents
 from seriescast.llm.sharding import shard_by_bytes
+from seriescast.llm.surrogates import replace_personal_data
 from seriescast.llm.tables import new_folder
 from seriescast.llm.token_files import read_token_files, write_token_files
 from seriescast.llm.token_ids import tokenizer_spec
@@ -82,3 +87,25 @@ def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: doc_id, class_id (its smallest doc_id), n_links (similar texts)."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items are in which documents: doc_id, item_id, share (of the item), verbatim."""
+    leaks = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return leaks.select("doc_id", "item_id", "share", "verbatim").distinct()
+
+
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents: doc_id, lines_dropped, text."""
+    return drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "lines_dropped", "text"
+    )
+
+
+def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced: doc_id, text, found (entities by kind).
+
+    The key is the session's ``spark.seriescast.surrogateKey``; without it each run draws a new one.
+    """
+    key = spark.conf.get("spark.seriescast.surrogateKey", None) or secrets.token_hex(32)
+    return replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key.encode())

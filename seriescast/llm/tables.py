@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriescast.session import checkpoint_root
 
@@ -23,3 +24,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
+    """``df``, to be sent to every executor only if it is counted to have ``most_rows`` or fewer.
+
+    Give it a written table, whose count costs next to nothing.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
