@@ -10,6 +10,7 @@ the document wherever it occurs, and no two for the same one.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ LITERALS = 2
 #: Windows of items sent to the executors at once; of more, each block is joined by itself.
 BLOCK_WINDOWS = 2_000_000
 
-LINE_MARKS = "\n\r\t\f\v "
-PUNCTUATION = ".,;:!?\"'()[]{}<>«»„“”‘’…¿¡*_`|"
+#: What parts words, besides white space.
+PUNCTUATION = r"""[\s.,;:!?"'()\[\]{}<>«»„“”‘’…¿¡*_`|]+"""
 UNITS = (
     "mm|cm|m|km|in|ft|yd|mi|inches|feet|yards|miles|meters|metres|kilometers|kilometres|mg|g|kg|t|lb|lbs|oz|grams|kilograms|"
     "pounds|ounces|ml|cl|l|liters|litres|gallons|seconds|minutes|hours|days|weeks|months|years|percent|%|dollars|cents|euros|"
@@ -33,26 +34,33 @@ UNITS = (
 )
 
 
-def _with_templates(rows: DataFrame) -> DataFrame:
-    """``rows`` (text) with ``words``, their templates ``forms``, and ``windows``, a hash of each window of the latter.
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body names it."""
+    return F.transform(F.array(value), body)[0]
 
-    A text of fewer words has one window, which only such texts share.
-    """
-    plain = F.translate("text", LINE_MARKS + PUNCTUATION, " " * len(LINE_MARKS))
-    form: Column = F.regexp_replace("plain", r"(?<![^ ])[^ \p{L}]?\d[^ ]*", "#")
-    form = F.regexp_replace(form, rf"(?<![^ ])# +(?i:{UNITS})(?![^ ])", "# %")
-    form = F.regexp_replace(form, r"(?<![^ ])\p{Lu}[^ ]*", "@")
-    split = rows.withColumn("plain", plain).select(
-        *[c for c in rows.columns if c != "text"],
-        F.array_remove(F.split("plain", " "), "").alias("words"),
-        F.array_remove(F.split(F.lower(form), " "), "").alias("forms"),
-    )
-    n = F.size("forms")
-    # Zipped with its own shifts, the array is read once, not again for each window.
-    shifts = F.arrays_zip(*[F.slice("forms", k + 1, F.greatest(n - WORDS + 1, F.lit(0))).alias(f"w{k}") for k in range(WORDS)])
+
+def _forms(plain: Column) -> Column:
+    """The words with placeholders: # for numbers, % for units after them, @ for capitalised words."""
+    form = F.regexp_replace(plain, r"(?<![^ ])[^ \p{L}]?\d[^ ]*", "#")
+    form = F.regexp_replace(form, rf"(?<![^ ])# (?i:{UNITS})(?![^ ])", "# %")
+    return F.split(F.lower(F.regexp_replace(form, r"(?<![^ ])\p{Lu}[^ ]*", "@")), " ")
+
+
+def _windows(forms: Column) -> Column:
+    """A hash of each window of the forms; a text of fewer words has one window, which only such texts share."""
+    n = F.size(forms)
+    shifts = F.arrays_zip(*[F.slice(forms, k + 1, F.greatest(n - WORDS + 1, F.lit(0))).alias(f"w{k}") for k in range(WORDS)])
     windows = F.transform(shifts, lambda w: F.xxhash64(*[w[f"w{k}"] for k in range(WORDS)]))
-    short = F.when(n > 0, F.array(F.xxhash64("forms", n))).otherwise(F.array().cast("array<bigint>"))
-    return split.withColumn("windows", F.when(n >= WORDS, windows).otherwise(short))
+    none = F.array().cast("array<bigint>")
+    return F.when(n >= WORDS, windows).when(forms[0] == "", none).otherwise(F.array(F.xxhash64(forms, n)))
+
+
+def _with_templates(rows: DataFrame) -> DataFrame:
+    """``rows`` (text) with its ``words``, their ``forms`` and the hashed ``windows`` of these."""
+    plain = F.trim(F.regexp_replace("text", PUNCTUATION, " "))
+    split = _once(plain, lambda p: _once(_forms(p), lambda f: F.struct(F.split(p, " ").alias("words"), f.alias("forms"), _windows(f).alias("windows"))))
+    others = [c for c in rows.columns if c != "text"]
+    return rows.select(*others, split.alias("split"))
 
 
 def _slots(words: str, forms: str, at: str) -> Column:
@@ -71,7 +79,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
     only cannot be told from other texts and are not looked for.
     """
     items = _with_templates(benchmark.select("item_id", "text").distinct()).select(
-        "item_id", "words", "forms", F.posexplode("windows").alias("item_at", "window")
+        "item_id", F.col("split.words").alias("words"), F.col("split.forms").alias("forms"), F.posexplode("split.windows").alias("item_at", "window")
     )
     items = items.withColumn("item_slots", _slots("words", "forms", "item_at"))
     literals = F.size(F.filter("item_slots", lambda w: w.isNull()))
@@ -80,7 +88,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
 
     held = _with_templates(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))).select(
-        "doc_id", "text_hash", "words", "forms", F.posexplode("windows").alias("doc_at", "window")
+        "doc_id", "text_hash", "split", F.posexplode("split.windows").alias("doc_at", "window")
     )
     blocks = math.ceil(items.count() / BLOCK_WINDOWS) or 1
     matches = None
@@ -89,7 +97,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
         found = held.join(some, "window").select(
             "doc_id", "text_hash", "item_id", "item_at",
             F.filter(
-                F.arrays_zip(F.col("item_slots").alias("item"), _slots("words", "forms", "doc_at").alias("doc")),
+                F.arrays_zip(F.col("item_slots").alias("item"), _slots("split.words", "split.forms", "doc_at").alias("doc")),
                 lambda p: p["item"].isNotNull() & p["doc"].isNotNull(),
             ).alias("values"),
         )
