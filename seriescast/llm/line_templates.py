@@ -36,17 +36,18 @@ def recurring_lines(docs: DataFrame, min_docs: int = 5) -> DataFrame:
     A line goes if its template is in ``min_docs`` documents or more of which
     most text does not recur. Lines of fewer than three words are never meant.
     """
+    parsed = F.transform(F.split("text", "\n"), lambda raw: F.struct(F.length(raw).alias("chars"), F.split(_masked(raw), " ").alias("words")))
     lines = docs.where("text IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").alias("doc_chars"), F.explode(F.split("text", "\n")).alias("raw")
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").alias("doc_chars"), F.explode(parsed).alias("parsed")
     )
-    lines = lines.withColumn("words", F.split(_masked(F.col("raw")), " ")).where(F.size("words") >= DEPTH)
+    lines = lines.select("doc_id", "text_hash", "doc_chars", "parsed.*").where(F.size("words") >= DEPTH)
     lines = lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)))
     doc = ["doc_id", "text_hash"]
 
     leaves = lines.select("leaf", *doc).distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
     leaves = written(leaves, "line-leaves")
     places = lines.join(broadcast_if_small(leaves, BROADCAST_ROWS), "leaf", "left_semi").select(
-        *doc, "doc_chars", "leaf", "words", F.xxhash64(F.array_join("words", " ")).alias("line"), F.length("raw").alias("chars")
+        *doc, "doc_chars", "leaf", "words", F.xxhash64(F.array_join("words", " ")).alias("line"), "chars"
     )
     places = written(places, "lines")
 
