@@ -117,5 +117,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             share += np.where(per_text > 0, chances.max(axis=1), 0.0).tolist()
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(share, pa.float64())], ["lang_pred", "score"])
 
-    found = docs.withColumn("_found", identified("text"))
+    # Not deterministic for the optimizer, which else repeats the call for a filter on its result.
+    found = docs.withColumn("_found", identified.asNondeterministic()("text"))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")

@@ -26,8 +26,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SPACE_RUN = r"[\s\x0b\x{85}\pZ] "
 
 #: Bytes of text encoded at a time, and words remembered, which bound a worker's memory.
-SLICE_BYTES = 6 << 20
-REMEMBERED_WORDS = 300_000
+SLICE_BYTES = 3 << 20
+REMEMBERED_WORDS = 250_000
 
 
 def tokenizer_spec(spark: SparkSession, path: str | None = None) -> str:
@@ -148,6 +148,7 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     if len(piece):
         for a, b in _stretches(piece):
             yield texts.slice(a, b - a)
+            pa.default_memory_pool().release_unused()
 
 
 def encoded_rows(batches: Iterator[pa.RecordBatch], spec: str, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
