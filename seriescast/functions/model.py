@@ -124,12 +124,17 @@ def model_components(ds: Column) -> dict[str, Column]:
 
 
 def band_half_width(ds: Column) -> Column:
-    """Half-width of the model row's uncertainty band at ``ds`` (units of ``y``)."""
+    """Half-width of the model row's uncertainty band at ``ds`` (units of ``y``).
+
+    The first day ahead has the residual deviation alone; from the second on
+    slope changes since then add to it.
+    """
     t = scaled_time(ds, F.col("first_ds"), F.col("last_ds"))
     n_cp = F.coalesce(F.size(F.col("changepoints")), F.lit(0)).cast("double")
     abs_sum = F.aggregate(F.col("deltas"), F.lit(0.0), lambda acc, v: acc + F.abs(v))
     lam = F.when(F.size(F.col("deltas")) > 0, abs_sum / F.size(F.col("deltas"))).otherwise(F.lit(0.0))
-    ahead = F.greatest(t - F.lit(1.0), F.lit(0.0))
+    first_day = scaled_time(F.date_add(F.col("last_ds"), 1), F.col("first_ds"), F.col("last_ds"))
+    ahead = F.greatest(t - first_day, F.lit(0.0))
     var = F.col("sigma") * F.col("sigma") + F.lit(2.0 / 3.0) * n_cp * lam * lam * ahead * ahead * ahead
     return interval_z(F.col("interval_width")) * F.abs(F.col("y_scale")) * F.sqrt(var)
 

@@ -117,7 +117,7 @@ def start_request_scoring(
         outcome = resolved.join(n_scored, "request_id", "left").select(
             "request_id",
             status.alias("status"),
-            "version",
+            F.coalesce("model_version", "version").alias("version"),
             "n_records",
             F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
         )
