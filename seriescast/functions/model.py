@@ -12,8 +12,10 @@ The uncertainty band adds to the residual variance the variance of future
 slope changes, drawn at the historical rate (one per ``1/S`` of the
 training span) with Laplace sizes of scale ``mean(|deltas|)``: a compound
 Poisson sum whose variance after ``t > 1`` is ``(2/3) * S * lam^2 * (t-1)^3``.
-The band is ``yhat +/- z * y_scale * sqrt(sigma^2 + that)``, ``z`` the
-two-sided normal quantile of ``interval_width``.
+The slope itself was fitted to ``N`` days with an error variance of
+``12 * sigma^2 / N``, which counts with the squared distance from the middle
+of the training span. The band is ``yhat +/- z * y_scale * sqrt(sigma^2 +
+those)``, ``z`` the two-sided normal quantile of ``interval_width``.
 
 Everything is evaluated in the JVM: the array sums use higher-order
 functions over short coefficient arrays, so scoring never leaves Spark.
@@ -127,15 +129,18 @@ def band_half_width(ds: Column) -> Column:
     """Half-width of the model row's uncertainty band at ``ds`` (units of ``y``).
 
     The first day ahead has the residual deviation alone; from the second on
-    slope changes since then add to it.
+    slope changes since then add to it, and the error of the fitted slope, so
+    that the band also widens where no change of slope was found.
     """
     t = scaled_time(ds, F.col("first_ds"), F.col("last_ds"))
     n_cp = F.coalesce(F.size(F.col("changepoints")), F.lit(0)).cast("double")
     abs_sum = F.aggregate(F.col("deltas"), F.lit(0.0), lambda acc, v: acc + F.abs(v))
     lam = F.when(F.size(F.col("deltas")) > 0, abs_sum / F.size(F.col("deltas"))).otherwise(F.lit(0.0))
+    span = F.datediff("last_ds", "first_ds") + F.lit(1.0)
     first_day = scaled_time(F.date_add(F.col("last_ds"), 1), F.col("first_ds"), F.col("last_ds"))
     ahead = F.greatest(t - first_day, F.lit(0.0))
-    var = F.col("sigma") * F.col("sigma") + F.lit(2.0 / 3.0) * n_cp * lam * lam * ahead * ahead * ahead
+    slope = F.lit(12.0) / span * ahead * (t + first_day - F.lit(1.0))
+    var = F.col("sigma") * F.col("sigma") * (F.lit(1.0) + slope) + F.lit(2.0 / 3.0) * n_cp * lam * lam * ahead * ahead * ahead
     return interval_z(F.col("interval_width")) * F.abs(F.col("y_scale")) * F.sqrt(var)
 
 

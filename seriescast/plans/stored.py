@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.dates import iso_midnight_text
 from seriescast.functions.metrics import error_aggregates
-from seriescast.operators import evaluate, forecast, registry
+from seriescast.operators import evaluate, forecast, prepare, registry
 from seriescast.operators.keys import join_null_safe
 from seriescast.sources import tables
 
@@ -115,10 +115,10 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str, model_name: str = DEF
     """Chart data: a stored version's forecast and band over the last 60 training days and the horizon, with actuals."""
     models = version_models(spark, data_dir, model_name, version)
     rows = forecast.add_prediction(forecast.window_days(models, CHART_DAYS_BEFORE, PERIODS), band=True)
-    daily = evaluate.daily_totals_for(_facts(spark, data_dir), rows, KEYS).select(
+    daily = prepare.daily_totals(_facts(spark, data_dir), KEYS).select(
         "store", F.col("date").alias("ds"), F.col("sales").alias("y")
     )
-    return join_null_safe(rows, daily, KEYS + ["ds"], "left").select("store", "ds", "yhat", "yhat_lower", "yhat_upper", "y")
+    return rows.join(daily, KEYS + ["ds"], "left").select("store", "ds", "yhat", "yhat_lower", "yhat_upper", "y")
 
 
 def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,6 +221,19 @@ GROUP BY f.store, f.cutoff, t.cutoff_ds
 """
 
 
+def backtest_series(spark: SparkSession, data_dir: str, cutoffs: int) -> DataFrame:
+    """Prepared daily rows of every store and cutoff: each row once per cutoff that it takes part in."""
+    daily = prepare.daily_totals(_facts(spark, data_dir), KEYS)
+    ranked = prepare.label_holdout(daily, KEYS, HORIZON)
+    cut = (
+        ranked.withColumn("cutoff", F.explode(offsets(0, cutoffs - 1)))
+        .where(F.col("rank") > F.col("cutoff") * HORIZON)
+        .withColumn("is_holdout", F.col("rank") <= F.col("cutoff") * HORIZON + HORIZON)
+    )
+    keys = KEYS + ["cutoff"]
+    return prepare.add_cleaning(prepare.add_outlier_bounds(cut, keys))
+
+
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, cutoffs: int = CUTOFFS) -> DataFrame:
     """Trend-only train-and-score at four successive 10-row cutoffs per store.
 
@@ -229,15 +242,8 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, cutoffs: int = C
     replicas stay in the store partition, so the windows and fits of all
     cutoffs run without another shuffle.
     """
-    daily = prepare.daily_totals(_facts(spark, data_dir), KEYS)
-    ranked = prepare.label_holdout(daily, KEYS, HORIZON)
     keys = KEYS + ["cutoff"]
-    cut = (
-        ranked.withColumn("cutoff", F.explode(offsets(0, cutoffs - 1)))
-        .where(F.col("rank") > F.col("cutoff") * HORIZON)
-        .withColumn("is_holdout", F.col("rank") <= F.col("cutoff") * HORIZON + HORIZON)
-    )
-    prepared = prepare.add_cleaning(prepare.add_outlier_bounds(cut, keys))
+    prepared = backtest_series(spark, data_dir, cutoffs)
     lined = linear.add_series_line(prepared, keys).withColumn(
         "cutoff_ds", F.max(F.when(~F.col("is_holdout"), F.col("date"))).over(Window.partitionBy(*keys))
     )
@@ -249,10 +255,3 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, cutoffs: int = C
         .agg(*error_aggregates(which=("n_eval", "mae", "rmse")))
         .select("store", F.col("cutoff").cast("int").alias("cutoff"), "cutoff_ds", "n_eval", "mae", "rmse")
     )
-
-
-def trend_holdout_scores(prepared: DataFrame) -> DataFrame:
-    """Fitted line scored at each holdout date, one row per fitted store and holdout day."""
-    fits = linear.fit_line(prepare.to_model_frame(prepared, KEYS), KEYS).select("store", "intercept", "slope")
-    return join_null_safe(fits, _holdout_rows(prepared), KEYS).withColumn("yhat", linear.line_at())
-
