@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriescast.functions.dates import calendar_day
-from seriescast.operators import prepare
 from seriescast.operators.evaluate import daily_totals_for
 from seriescast.sources.table_merge import keep_latest, path_exists, replace_rows
 
