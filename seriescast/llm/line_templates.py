@@ -27,7 +27,8 @@ BROADCAST_ROWS = 2_000_000
 
 def _masked(line: Column) -> Column:
     """The line's words, one space apart, with a mark for each that has a digit."""
-    return F.regexp_replace(F.trim(F.regexp_replace(line, r"\s{2,}|[\t\r\f ]", " ")), r"[^ ]*\d[^ ]*", "<*>")
+    plain = F.trim(F.regexp_replace(line, r"\s{2,}|[\t\r\f\x{a0}]", " "))
+    return F.regexp_replace(plain, r"(?<![^ ])[^ \d]*+\d[^ ]*+", "<*>")
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = 5) -> DataFrame:
