@@ -25,10 +25,14 @@ FIXED_SHARE = 0.8
 BROADCAST_ROWS = 2_000_000
 
 
-def _masked(line: Column) -> Column:
-    """The line's words, one space apart, with a mark for each that has a digit."""
-    plain = F.trim(F.regexp_replace(line, r"\s{2,}|[\t\r\f\x{a0}]", " "))
-    return F.regexp_replace(plain, r"(?<![^ ])[^ \d]*+\d[^ ]*+", "<*>")
+def _spaced(line: Column) -> Column:
+    """The line's words, one space apart."""
+    return F.trim(F.regexp_replace(line, r"\s{2,}|[\t\r\f\x{a0}]", " "))
+
+
+def _masked(words: Column) -> Column:
+    """Words, one space apart, with a mark for each that has a digit."""
+    return F.regexp_replace(words, r"(?<![^ ])[^ \d]*+\d[^ ]*+", "<*>")
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = 5) -> DataFrame:
@@ -37,19 +41,19 @@ def recurring_lines(docs: DataFrame, min_docs: int = 5) -> DataFrame:
     A line goes if its template is in ``min_docs`` documents or more of which
     most text does not recur. Lines of fewer than three words are never meant.
     """
-    parsed = F.transform(F.split("text", "\n"), lambda raw: F.struct(F.length(raw).alias("chars"), F.split(_masked(raw), " ").alias("words")))
+    parsed = F.transform(F.split("text", "\n"), lambda raw: F.struct(F.length(raw).alias("chars"), _spaced(raw).alias("spaced")))
     lines = docs.where("text IS NOT NULL").select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").alias("doc_chars"), F.explode(parsed).alias("parsed")
     )
-    lines = lines.select("doc_id", "text_hash", "doc_chars", "parsed.*").where(F.size("words") >= DEPTH)
-    lines = lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)))
+    n_words = F.length("spaced") - F.length(F.replace("spaced", F.lit(" "))) + 1
+    lines = lines.select("doc_id", "text_hash", "doc_chars", "parsed.*").withColumn("n_words", n_words).where(F.col("n_words") >= DEPTH)
+    lines = lines.withColumn("leaf", F.xxhash64("n_words", _masked(F.substring_index("spaced", " ", DEPTH))))
     doc = ["doc_id", "text_hash"]
 
     leaves = lines.select("leaf", *doc).distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
     leaves = written(leaves, "line-leaves")
-    places = lines.join(broadcast_if_small(leaves, BROADCAST_ROWS), "leaf", "left_semi").select(
-        *doc, "doc_chars", "leaf", "words", F.xxhash64(F.array_join("words", " ")).alias("line"), "chars"
-    )
+    places = lines.join(broadcast_if_small(leaves, BROADCAST_ROWS), "leaf", "left_semi").withColumn("masked", _masked(F.col("spaced")))
+    places = places.select(*doc, "doc_chars", "leaf", F.split("masked", " ").alias("words"), F.xxhash64("masked").alias("line"), "chars")
     places = written(places, "lines")
 
     distinct = places.groupBy("leaf", "line").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("n"))
@@ -89,7 +93,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5) -> DataFrame:
     found = found.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_hash"), "_lines")
     rows = docs.join(found, docs.doc_id.eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs.text) == F.col("_hash")), "left")
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_lines", F.xxhash64(_masked(line))))
+    kept = F.filter(lines, lambda line: ~F.array_contains("_lines", F.xxhash64(_masked(_spaced(line)))))
     rows = rows.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
     dropped = F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0))
     rows = rows.withColumn("lines_dropped", F.when(F.col("_kept").isNull(), 0).otherwise(dropped))
