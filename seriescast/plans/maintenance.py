@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from seriescast.session import new_work_dir
 from seriescast.sources import fact_tables, tables
 
-# Arrival ranges the fact log is applied in: calendar years of ingested_at.
-YEAR_BOUNDARIES = [dt.datetime(year, 1, 1) for year in range(2021, 2028)]
-
 
 def upsert_sales_facts(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge the fact log, year by year of arrival, into a table with one current row per fact."""
+    """Merge the fact log into a table with one current row per fact; a given table resumes after its last arrival."""
     target = table_path or new_work_dir(spark, "current-facts")
     log = tables.sales_facts(spark, data_dir)
-    return fact_tables.apply_fact_log(spark, target, log, YEAR_BOUNDARIES)
+    return fact_tables.apply_fact_log(spark, target, log)
 
 
 UPSERT_SALES_FACTS_SQL = """

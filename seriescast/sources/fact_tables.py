@@ -1,30 +1,31 @@
 """Maintained tables derived from the fact log: current facts and daily totals.
 
-* The current-facts table holds one row per ``fact_id`` (latest arrival,
-  then greatest value), bucketed by a hash of the id so a batch of arrivals
-  rewrites only the buckets it touches. Progress -- the latest arrival time
-  applied -- is stored beside it, so a stopped job resumes where it stopped.
-* The daily-totals table is partitioned by month. A refresh recomputes the
-  totals of every (store, day) that newly arrived facts touch from the whole
-  log, so the result is the same whatever watermark splits old from new,
-  and rerunning a refresh changes nothing.
+Both only ever grow by appended files, and the newest entry of a key wins
+when they are read. So a batch costs its own size and not the table's, a job
+that stops at any point loses no stored rows, and a batch applied twice
+changes nothing. To compact a table, write what its reader returns to a new
+path.
+
+* Current facts: the row of each ``fact_id`` that arrived last (then the one
+  with the greatest value). Progress -- the latest arrival time applied -- is
+  stored beside it, so a stopped job resumes where it stopped.
+* Daily totals: each refresh or micro-batch appends the whole totals of the
+  (store, day) pairs it touches, under its number.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seriescast.functions.dates import calendar_day
 from seriescast.operators.evaluate import daily_totals_for
-from seriescast.sources.table_merge import keep_latest, path_exists, replace_rows
+from seriescast.sources.tables import path_exists
 
-FACT_BUCKETS = 64
+FACT_SCHEMA = "fact_id bigint, date timestamp_ntz, store int, sales bigint, ingested_at timestamp_ntz"
 FACT_COLUMNS = ("fact_id", "date", "store", "sales", "ingested_at")
-PROGRESS_SCHEMA = T.StructType([T.StructField("applied_through", T.TimestampNTZType())])
+PROGRESS_SCHEMA = "applied_through timestamp_ntz"
+TOTALS_SCHEMA = "store int, date date, sales bigint, batch bigint"
 
 
 def _progress_path(table_path: str) -> str:
@@ -36,80 +37,53 @@ def applied_through(spark: SparkSession, table_path: str):
     path = _progress_path(table_path)
     if not path_exists(spark, path):
         return None
-    row = spark.read.schema(PROGRESS_SCHEMA).parquet(path).agg(F.max("applied_through").alias("w")).collect()[0]
-    return row["w"]
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(path).agg(F.max("applied_through")).first()[0]
 
 
-def upsert_facts(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
-    """Merge a batch of fact rows into the current-facts table and record the progress."""
-    changes = batch.select(*FACT_COLUMNS).withColumn(
-        "bucket", F.pmod(F.xxhash64("fact_id"), F.lit(FACT_BUCKETS)).cast("int")
-    )
-    order = [F.col("ingested_at").desc(), F.col("sales").desc_nulls_last()]
-    keep_latest(spark, table_path, changes, "fact_id", order, "bucket")
+def upsert_facts(table_path: str, batch: DataFrame) -> None:
+    """Add a batch of fact rows to the current-facts table, then record the progress."""
+    batch.select(*FACT_COLUMNS).write.mode("append").parquet(table_path)
     through = batch.agg(F.max("ingested_at").alias("applied_through"))
-    through.coalesce(1).write.mode("append").parquet(_progress_path(table_path))
+    through.write.mode("append").parquet(_progress_path(table_path))
 
 
-def apply_fact_log(spark: SparkSession, table_path: str, log: DataFrame, boundaries: list) -> DataFrame:
-    """Apply the log in arrival ranges split at ``boundaries``, resuming after the last applied range.
+def apply_fact_log(spark: SparkSession, table_path: str, log: DataFrame) -> DataFrame:
+    """Apply what the log holds since the last arrival applied, in one pass; returns the current facts.
 
-    Returns the current-facts table.
+    Rows that arrived at that very moment, or without a time, are applied again, which is harmless.
     """
     done = applied_through(spark, table_path)
-    edges = [None, *sorted(boundaries), None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        if done is not None and hi is not None and hi <= done:
-            continue
-        part = log
-        if lo is not None:
-            part = part.where(F.col("ingested_at") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("ingested_at") <= F.lit(hi))
-        if done is not None:
-            part = part.where(F.col("ingested_at") > F.lit(done))
-        upsert_facts(spark, table_path, part)
+    if done is not None:
+        log = log.where((F.col("ingested_at") >= F.lit(done)) | F.col("ingested_at").isNull())
+    upsert_facts(table_path, log)
     return read_current_facts(spark, table_path)
 
 
-FACT_TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("fact_id", T.LongType()),
-        T.StructField("date", T.TimestampNTZType()),
-        T.StructField("store", T.IntegerType()),
-        T.StructField("sales", T.LongType()),
-        T.StructField("ingested_at", T.TimestampNTZType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-
-
 def read_current_facts(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(FACT_TABLE_SCHEMA).parquet(table_path).select(*FACT_COLUMNS)
+    """One row per ``fact_id``: the latest arrival, then the greatest value."""
+    newest = F.max(F.struct("ingested_at", "sales", "date", "store")).alias("newest")
+    rows = spark.read.schema(FACT_SCHEMA).parquet(table_path).groupBy("fact_id").agg(newest)
+    return rows.select("fact_id", "newest.date", "newest.store", "newest.sales", "newest.ingested_at")
 
 
-def write_daily_totals(daily: DataFrame, table_path: str) -> None:
-    """Store daily totals (``store, date, sales``) partitioned by month."""
-    daily.withColumn("month", F.date_format("date", "yyyy-MM")).write.mode("overwrite").partitionBy("month").parquet(table_path)
+def write_daily_totals(daily: DataFrame, table_path: str, batch: int = 0) -> None:
+    """Append whole totals (``store, date, sales``); those of the greatest ``batch`` count."""
+    daily.select("store", "date", "sales").write.mode("append").parquet(f"{table_path}/batch={batch:012d}")
 
 
 def refresh_daily_totals(spark: SparkSession, table_path: str, facts: DataFrame, watermark) -> DataFrame:
     """Bring a stored daily-totals table up to date with facts that arrived after ``watermark``.
 
     Only the (store, day) pairs those facts touch are recomputed -- from the
-    whole log, so repeated or overlapping refreshes are harmless -- and only
-    their month partitions are rewritten.
+    whole log, so repeated or overlapping refreshes are harmless.
     """
     fresh = facts.where((F.col("ingested_at") > F.lit(watermark)) & F.col("date").isNotNull())
     touched = fresh.select("store", calendar_day("date").alias("ds")).dropDuplicates()
-    totals = daily_totals_for(facts, touched, ["store"]).withColumn("month", F.date_format("date", "yyyy-MM"))
-    replace_rows(spark, table_path, totals.select("store", "date", "sales", "month"), ["store", "date"], "month")
+    last = spark.read.schema(TOTALS_SCHEMA).parquet(table_path).agg(F.max("batch")).first()[0] or 0
+    write_daily_totals(daily_totals_for(facts, touched, ["store"]), table_path, last + 1)
     return read_daily_totals(spark, table_path)
 
 
 def read_daily_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("store", "date", "sales")
-
-
-def table_folder(root: str, name: str) -> str:
-    return os.path.join(root, name)
+    stored = spark.read.schema(TOTALS_SCHEMA).parquet(table_path)
+    return stored.groupBy("store", "date").agg(F.max_by("sales", "batch").alias("sales"))

@@ -1,6 +1,6 @@
 """Reading the input tables.
 
-Every table is read by path with an explicit projection left to Catalyst:
+Tables come from a folder or a catalog, with the projection left to Catalyst:
 the scans below are lazy, so later ``select`` and ``where`` calls reach the
 Parquet reader as pruned columns and pushed filters.
 """
@@ -11,6 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Opens the name of a catalog's schema where a folder could stand.
+CATALOG = "catalog:"
+
 SALES_FACTS = "sales_facts"
 MODEL_VERSIONS = "model_versions"
 MODEL_PARAMS = "model_params"
@@ -25,19 +28,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table from a folder of tables."""
+    """The table ``name`` of a folder of Parquet tables or, given ``catalog:<catalog>.<schema>``, of a catalog's schema."""
+    if data_dir.startswith(CATALOG):
+        return spark.table(qualified_name(*data_dir.removeprefix(CATALOG).split("."), name))
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def scan_table(spark: SparkSession, source: str) -> DataFrame:
-    """A table by catalog name (``catalog.schema.table``) or by path.
+def qualified_name(*parts: str) -> str:
+    """The name of a table or model from those of its catalog, its schema and itself."""
+    if not all(parts) or any("." in part or "`" in part for part in parts):
+        raise ValueError(f"not the parts of a name: {parts}")
+    return ".".join(parts)
 
-    Catalog names go through ``spark.table`` rather than SQL text, so a name
-    is never interpolated into a query.
-    """
-    if "/" in source or source.endswith(".parquet"):
-        return spark.read.parquet(source)
-    return spark.table(source)
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
 
 
 def sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:

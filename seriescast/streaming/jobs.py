@@ -8,9 +8,8 @@ and nothing is counted twice.
 * ``start_daily_totals`` -- a stateful per-(store, day) sum in update mode
   with no watermark, so facts arriving weeks late still update their day.
   The state holds one row per (store, day), the same size as the output
-  table; on large inputs run it with the RocksDB state store. Each batch's
-  updated totals are merged into a month-partitioned table, rewriting only
-  the months touched.
+  table, in the RocksDB state store. Each batch appends the totals it
+  changed and reads nothing that is stored.
 * ``start_fact_validation`` -- stateless: usable rows go to a clean table,
   the rest to a quarantine table with the first failing reason.
 * ``start_request_scoring`` -- each request is parsed, resolved against the
@@ -29,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seriescast.functions.dates import calendar_day
 from seriescast.operators import serving
 from seriescast.sources import payloads
-from seriescast.sources.table_merge import replace_rows
+from seriescast.sources.fact_tables import write_daily_totals
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -47,8 +46,8 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 def start_daily_totals(
     facts: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain per-(store, day) totals of a fact stream in a table updated in place."""
-    spark = facts.sparkSession
+    """Maintain per-(store, day) totals of a fact stream in a table that ``read_daily_totals`` reads."""
+    use_rocksdb_state(facts.sparkSession)
     totals = (
         facts.where(F.col("date").isNotNull())
         .groupBy("store", calendar_day("date").alias("date"))
@@ -56,8 +55,7 @@ def start_daily_totals(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("month", F.date_format("date", "yyyy-MM")).select("store", "date", "sales", "month")
-        replace_rows(spark, table_path, changes, ["store", "date"], "month")
+        write_daily_totals(batch, table_path, batch_id)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _run(writer, available_now)

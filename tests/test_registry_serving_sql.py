@@ -17,6 +17,7 @@ CASES = [
     (registry.orphan_runs, registry.ORPHAN_RUNS_SQL),
     (serving.unresolved_model_requests, serving.UNRESOLVED_MODEL_REQUESTS_SQL),
     (serving.request_response_reconciliation, serving.REQUEST_RESPONSE_RECONCILIATION_SQL),
+    (serving.served_vs_stored_drift, serving.SERVED_VS_STORED_DRIFT_SQL),
 ]
 
 

@@ -38,15 +38,16 @@ def _rows(df):
 def test_fact_log_in_any_split_gives_one_current_row_per_fact(spark):
     log = spark.createDataFrame(LOG, SCHEMA)
     root = tempfile.mkdtemp(prefix="facts-test-")
-    whole = fact_tables.apply_fact_log(spark, os.path.join(root, "a"), log, [])
-    split = fact_tables.apply_fact_log(spark, os.path.join(root, "b"), log, [T(2024, 1, 2), T(2024, 1, 15), T(2024, 2, 15)])
+    whole = fact_tables.apply_fact_log(spark, os.path.join(root, "a"), log)
+    for until in (T(2024, 1, 2), T(2024, 1, 15), T(2024, 2, 15), T(2024, 12, 31)):
+        split = fact_tables.apply_fact_log(spark, os.path.join(root, "b"), log.where(F.col("ingested_at") <= F.lit(until)))
     assert _rows(whole) == _rows(split)
     current = {r.fact_id: r for r in whole.collect()}
     assert len(current) == 5 and current[1].sales == 11 and current[2].sales == 5
     assert current[4].sales is None and current[5].store is None
     # Applying a range again, or resuming with nothing new, changes nothing.
-    fact_tables.upsert_facts(spark, os.path.join(root, "b"), log.where(F.col("fact_id") == 1))
-    again = fact_tables.apply_fact_log(spark, os.path.join(root, "b"), log, [T(2024, 1, 2)])
+    fact_tables.upsert_facts(os.path.join(root, "b"), log.where(F.col("fact_id") == 1))
+    again = fact_tables.apply_fact_log(spark, os.path.join(root, "b"), log)
     assert _rows(again) == _rows(whole)
 
 
