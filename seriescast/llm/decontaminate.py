@@ -4,7 +4,9 @@ Numbers, capitalised words and units after numbers are replaced by typed
 placeholders, and the resulting templates are compared in windows of five
 words by a hash join. Of an item whose template is found, the words behind the
 placeholders must agree: each value of the item stands for the same value of
-the document wherever it occurs, and no two for the same one.
+the document wherever it occurs, and no two for the same one. A document may
+hold an item several times with different values, so this is asked of each
+stretch of the document about as long as the item, as well as of the whole.
 """
 
 from __future__ import annotations
@@ -69,6 +71,11 @@ def _slots(words: str, forms: str, at: str) -> Column:
     return F.transform(pairs, lambda p: F.when(p["form"].isin("#", "@", "%"), p["word"]))
 
 
+def _stretches(start: Column, length: Column) -> Column:
+    """The whole document (null), and the two stretches, half a length apart, in which an item of this length starts."""
+    return F.array(F.lit(None).cast("bigint"), 2 * F.floor(start / length), 2 * F.floor(start / length + 0.5) + 1)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
     """(doc_id, text_hash, item_id, share, verbatim) for each item of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
@@ -83,7 +90,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
     )
     items = items.withColumn("item_slots", _slots("words", "forms", "item_at"))
     literals = F.size(F.filter("item_slots", lambda w: w.isNull()))
-    items = items.where(literals >= F.least(F.lit(LITERALS), F.size("words"))).select("item_id", "item_at", "window", "item_slots")
+    items = items.where(literals >= F.least(F.lit(LITERALS), F.size("words"))).select(
+        "item_id", "item_at", "window", "item_slots", F.size("words").alias("length")
+    )
     items = written(items, "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
 
@@ -95,7 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
     for block in range(blocks):
         some = F.broadcast(items.where(F.pmod("window", F.lit(blocks)) == block))
         found = held.join(some, "window").select(
-            "doc_id", "text_hash", "item_id", "item_at",
+            "doc_id", "text_hash", "item_id", "item_at", F.explode(_stretches(F.col("doc_at") - F.col("item_at"), F.col("length"))).alias("stretch"),
             F.filter(
                 F.arrays_zip(F.col("item_slots").alias("item"), _slots("split.words", "split.forms", "doc_at").alias("doc")),
                 lambda p: p["item"].isNotNull() & p["doc"].isNotNull(),
@@ -103,14 +112,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
         )
         matches = found if matches is None else matches.union(found)
 
-    whole = matches.groupBy("doc_id", "text_hash", "item_id").agg(
-        F.size(F.collect_set("item_at")).alias("n"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
+    same = F.forall("values", lambda p: p["item"] == p["doc"])
+    held_items = matches.groupBy("doc_id", "text_hash", "item_id", "stretch").agg(
+        F.size(F.collect_set("item_at")).alias("n"),
+        F.size(F.collect_set(F.when(same, F.col("item_at")))).alias("n_same"),
+        F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
     )
-    share = F.col("n") / F.col("n_windows")
+    share, same_share = F.col("n") / F.col("n_windows"), F.col("n_same") / F.col("n_windows")
     pairs, of_item, of_doc = (F.size(x) for x in ("values", F.array_distinct("values.item"), F.array_distinct("values.doc")))
     consistent = F.least(of_item, of_doc) >= F.lit(least_share) * pairs
     return (
-        whole.join(sizes, "item_id")
-        .where((share >= least_share) & consistent)
-        .select("doc_id", "text_hash", "item_id", share.alias("share"), F.forall("values", lambda p: p["item"] == p["doc"]).alias("verbatim"))
+        held_items.join(sizes, "item_id")
+        .where((share >= least_share) & consistent | (same_share >= least_share))
+        .groupBy("doc_id", "text_hash", "item_id")
+        .agg(F.max(share).alias("share"), F.bool_or(F.col("n_same") == F.col("n")).alias("verbatim"))
     )

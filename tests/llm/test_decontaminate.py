@@ -25,6 +25,15 @@ def test_leaks(make_docs, odd_rows, benchmark, monkeypatch, block):
     assert got == {(20, 1): True, (21, 1): False, (26, 5): True, (None, 1): True}
 
 
+def test_items_beside_variants_of_themselves(make_docs, benchmark):
+    """A made-up worksheet: the same question several times, with other names and numbers."""
+    first = ITEM.replace("Anna", "Mary").replace("12", "500").replace("7", "90")
+    second = ITEM.replace("Anna", "Zoe").replace("Tom", "Mary").replace("12", "90").replace("3", "500")
+    rows = [(1, f"{ITEM} {first}"), (2, f"{first} {ITEM} {second}"), (3, f"{first}\n{second}")]
+    got = {(r.doc_id, r.item_id): r.verbatim for r in find_leaks(make_docs(rows), benchmark).collect()}
+    assert got == {(1, 1): True, (2, 1): True, (3, 1): False}
+
+
 def test_empty_tables(make_docs, benchmark):
     assert find_leaks(make_docs([]), benchmark).count() == 0
     assert find_leaks(make_docs([(1, ITEM)]), benchmark.limit(0)).count() == 0
