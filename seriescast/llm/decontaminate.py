@@ -2,7 +2,8 @@
 
 Numbers, capitalised words and units after numbers are replaced by typed
 placeholders, and the resulting templates are compared in windows of five
-words by a hash join. Of an item whose template is found, the words behind the
+words by a hash join. Capital letters may be lost or added in a copy, so windows
+of the lower-case words, with placeholders for numbers only, are compared too. Of an item whose template is found, the words behind the
 placeholders must agree: each value of the item stands for the same value of
 the document wherever it occurs, and no two for the same one. A document may
 hold an item several times with different values, so this is asked of each
@@ -41,10 +42,14 @@ def _once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _forms(plain: Column) -> Column:
-    """The words with placeholders: # for numbers, % for units after them, @ for capitalised words."""
-    form = F.regexp_replace(plain, r"(?<![^ ])[^ \p{L}]?\d[^ ]*", "#")
-    form = F.regexp_replace(form, rf"(?<![^ ])# (?i:{UNITS})(?![^ ])", "# %")
+def _numbered(plain: Column) -> Column:
+    """The words with # for numbers."""
+    return F.regexp_replace(plain, r"(?<![^ ])[^ \p{L}]?\d[^ ]*", "#")
+
+
+def _forms(numbered: Column) -> Column:
+    """The words with all placeholders: # for numbers, % for units after them, @ for capitalised words."""
+    form = F.regexp_replace(numbered, rf"(?<![^ ])# (?i:{UNITS})(?![^ ])", "# %")
     return F.split(F.lower(F.regexp_replace(form, r"(?<![^ ])\p{Lu}[^ ]*", "@")), " ")
 
 
@@ -57,18 +62,39 @@ def _windows(forms: Column) -> Column:
     return F.when(n >= WORDS, windows).when(forms[0] == "", none).otherwise(F.array(F.xxhash64(forms, n)))
 
 
-def _with_templates(rows: DataFrame) -> DataFrame:
-    """``rows`` (text) with its ``words``, their ``forms`` and the hashed ``windows`` of these."""
-    plain = F.trim(F.regexp_replace("text", PUNCTUATION, " "))
-    split = _once(plain, lambda p: _once(_forms(p), lambda f: F.struct(F.split(p, " ").alias("words"), f.alias("forms"), _windows(f).alias("windows"))))
-    others = [c for c in rows.columns if c != "text"]
-    return rows.select(*others, split.alias("split"))
+def _split(text: str) -> Column:
+    """The text's lower-case ``words``, their ``forms`` with all placeholders and their ``plain`` forms, with those for numbers only."""
+    bare = F.trim(F.regexp_replace(text, PUNCTUATION, " "))
+    return _once(
+        bare,
+        lambda b: _once(
+            _numbered(b), lambda n: F.struct(F.split(F.lower(b), " ").alias("words"), _forms(n).alias("forms"), F.split(F.lower(n), " ").alias("plain"))
+        ),
+    )
 
 
-def _slots(words: str, forms: str, at: str) -> Column:
-    """The window's words, each null unless a placeholder stands for it."""
-    pairs = F.arrays_zip(F.slice(words, F.col(at) + 1, WORDS).alias("word"), F.slice(forms, F.col(at) + 1, WORDS).alias("form"))
-    return F.transform(pairs, lambda p: F.when(p["form"].isin("#", "@", "%"), p["word"]))
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows of each item, by its forms and by its plain forms, that have enough words of their own.
+
+    ``item_slots`` are the window's words, each null unless a placeholder
+    stands for it; ``open`` tells whether the window can be found with other names.
+    """
+    items = benchmark.select("item_id", "text").distinct().select("item_id", _split("text").alias("split")).select("item_id", "split.*")
+    both = F.arrays_zip(_windows(F.col("forms")).alias("form"), _windows(F.col("plain")).alias("plain"))
+    items = items.select("*", F.posexplode(both).alias("item_at", "both"))
+
+    def part(of: str) -> Column:
+        return F.slice(of, F.col("item_at") + 1, WORDS)
+
+    def enough(of: str, *placeholders: str) -> Column:
+        return F.size(F.filter(part(of), lambda w: ~w.isin(*placeholders))) >= F.least(F.lit(LITERALS), F.size("words"))
+
+    slots = F.zip_with(part("words"), part("forms"), lambda word, form: F.when(form.isin("#", "@", "%"), word))
+    items = items.select(
+        "item_id", "item_at", "both", slots.alias("item_slots"), F.size("words").alias("length"), enough("forms", "#", "@", "%").alias("open"), enough("plain", "#").alias("told")
+    )
+    windows = F.array_distinct(F.array(F.when(F.col("open"), F.col("both.form")), F.when(F.col("told"), F.col("both.plain"))))
+    return items.withColumn("window", F.explode(windows)).where("window IS NOT NULL").drop("both", "told")
 
 
 def _stretches(start: Column, length: Column) -> Column:
@@ -80,33 +106,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
     """(doc_id, text_hash, item_id, share, verbatim) for each item of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
     ``share`` of the item's windows, ``least_share`` or more, are in the
-    document; ``verbatim`` tells whether the values are the item's own.
+    document; ``verbatim`` tells whether the values are the item's own, in capitals or not.
     text_hash (xxhash64) tells rows with the same doc_id apart. Null and
     empty texts have no windows. Items that consist of placeholders almost
     only cannot be told from other texts and are not looked for.
     """
-    items = _with_templates(benchmark.select("item_id", "text").distinct()).select(
-        "item_id", F.col("split.words").alias("words"), F.col("split.forms").alias("forms"), F.posexplode("split.windows").alias("item_at", "window")
-    )
-    items = items.withColumn("item_slots", _slots("words", "forms", "item_at"))
-    literals = F.size(F.filter("item_slots", lambda w: w.isNull()))
-    items = items.where(literals >= F.least(F.lit(LITERALS), F.size("words"))).select(
-        "item_id", "item_at", "window", "item_slots", F.size("words").alias("length")
-    )
-    items = written(items, "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
-
-    held = _with_templates(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))).select(
-        "doc_id", "text_hash", "split", F.posexplode("split.windows").alias("doc_at", "window")
-    )
+    items = written(_item_windows(benchmark), "benchmark-windows")
+    open_at = F.when(F.col("open"), F.col("item_at"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"), F.countDistinct(open_at).alias("n_open_windows"))
+
+    both = _once(_split("text"), lambda s: F.struct(s["words"].alias("words"), _windows(s["forms"]).alias("forms"), _windows(s["plain"]).alias("plain")))
+    held = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), both.alias("both")).select("doc_id", "text_hash", "both.*")
+    changed = F.zip_with("forms", "plain", lambda form, plain: F.when(form != plain, plain))  # what is equal is compared once
+    held = held.select("doc_id", "text_hash", "words", F.size("forms").alias("n"), F.concat("forms", changed).alias("windows"))
+    # The array is a column before it is exploded, or each of its rows would get a copy of all words; an inner explode would compute it twice.
+    held = held.select("doc_id", "text_hash", "words", "n", F.posexplode_outer("windows").alias("at", "window"))
+    held = held.withColumn("doc_at", F.col("at") % F.col("n")).drop("at", "n")
     blocks = math.ceil(items.count() / BLOCK_WINDOWS) or 1
     matches = None
     for block in range(blocks):
         some = F.broadcast(items.where(F.pmod("window", F.lit(blocks)) == block))
         found = held.join(some, "window").select(
             "doc_id", "text_hash", "item_id", "item_at", F.explode(_stretches(F.col("doc_at") - F.col("item_at"), F.col("length"))).alias("stretch"),
+            "open",
             F.filter(
-                F.arrays_zip(F.col("item_slots").alias("item"), _slots("split.words", "split.forms", "doc_at").alias("doc")),
+                F.arrays_zip(F.col("item_slots").alias("item"), F.slice("words", F.col("doc_at") + 1, WORDS).alias("doc")),
                 lambda p: p["item"].isNotNull() & p["doc"].isNotNull(),
             ).alias("values"),
         )
@@ -115,10 +139,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
     same = F.forall("values", lambda p: p["item"] == p["doc"])
     held_items = matches.groupBy("doc_id", "text_hash", "item_id", "stretch").agg(
         F.size(F.collect_set("item_at")).alias("n"),
+        F.size(F.collect_set(open_at)).alias("n_open"),
         F.size(F.collect_set(F.when(same, F.col("item_at")))).alias("n_same"),
         F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
     )
-    share, same_share = F.col("n") / F.col("n_windows"), F.col("n_same") / F.col("n_windows")
+    share = F.greatest(F.col("n") / F.col("n_windows"), F.try_divide("n_open", "n_open_windows"))
+    same_share = F.col("n_same") / F.col("n_windows")
     pairs, of_item, of_doc = (F.size(x) for x in ("values", F.array_distinct("values.item"), F.array_distinct("values.doc")))
     consistent = F.least(of_item, of_doc) >= F.lit(least_share) * pairs
     return (

@@ -22,7 +22,7 @@ def test_leaks(make_docs, odd_rows, benchmark, monkeypatch, block):
         (25, "THE CAT sat"), (26, "the cat sat on the mat, and the dog lay by it"), (27, "one two three four"), (None, ITEM),
     ]
     got = {(r.doc_id, r.item_id): r.verbatim for r in find_leaks(make_docs(rows), benchmark).collect()}
-    assert got == {(20, 1): True, (21, 1): False, (26, 5): True, (None, 1): True}
+    assert got == {(20, 1): True, (21, 1): False, (24, 2): True, (26, 5): True, (None, 1): True}
 
 
 def test_items_beside_variants_of_themselves(make_docs, benchmark):
@@ -34,6 +34,13 @@ def test_items_beside_variants_of_themselves(make_docs, benchmark):
     assert got == {(1, 1): True, (2, 1): True, (3, 1): False}
 
 
+def test_capitals_do_not_hide_items(make_docs, spark):
+    items = spark.createDataFrame([(1, ITEM), (2, "WHICH PLANET OF OUR SYSTEM HAS 2 SMALL MOONS")], "item_id long, text string")
+    rows = [(1, f"BEFORE {ITEM} AFTER".upper()), (2, ITEM.lower()), (3, "Which planet of our system has 2 small moons?"), (4, "WHAT ELSE IS WRITTEN IN CAPITALS HERE AND THERE")]
+    got = {(r.doc_id, r.item_id): r.verbatim for r in find_leaks(make_docs(rows), items).collect()}
+    assert got == {(1, 1): True, (2, 1): True, (3, 2): True}
+
+
 def test_empty_tables(make_docs, benchmark):
     assert find_leaks(make_docs([]), benchmark).count() == 0
     assert find_leaks(make_docs([(1, ITEM)]), benchmark.limit(0)).count() == 0
