@@ -6,7 +6,8 @@ set of size n whose random number is below 1 / (threshold * n), a little more
 than one on average. Two sets that are similar enough then expect to share at
 least one bucket in each run, and runs are repeated until the expected recall
 is met. A bucket that is still large is split again on further n-grams of its
-sets; small ones are compared by brute force, with the exact similarity.
+sets; small ones are compared by brute force, with the exact similarity. Two
+sets may part in a split, so sets of a large bucket take part in further runs.
 
 Texts with equal sets are one node of the join. Of the pairs found in a
 bucket only what is needed is handed on: an edge from each set to the first
@@ -82,16 +83,30 @@ def chosen_paths(grams: np.ndarray, paths: np.ndarray, threshold: float) -> tupl
     return paths[np.nonzero(chosen)[0]], _mixed(keys[chosen] + np.uint64(1)).view(np.int64)
 
 
-def path_tree(grams: np.ndarray, runs: int, threshold: float) -> list[tuple[int, int, int]]:
+def path_tree(grams: np.ndarray, runs: int, threshold: float, splits: int = SPLITS) -> list[np.ndarray]:
     """(level, path, bucket below it) for a set, from the runs down to the last split."""
     found, paths = [], np.arange(runs, dtype=np.int64)
-    for level in range(SPLITS + 1):
+    for level in range(splits + 1):
         above, paths = chosen_paths(grams, paths, threshold)
         found.append((np.full(len(paths), level, np.int32), above, paths))
         paths = np.unique(paths)
     return [np.concatenate(x) for x in zip(*found)]
 
 
+def runs_needed(recall: float) -> tuple[int, int]:
+    """The runs of every set, and those of sets in large buckets, for which two similar sets are found with chance ``recall``.
+
+    Similar sets share one bucket or more a run on average, and as many below
+    each bucket that is split. They are missed if they share none in the first
+    runs, or part in the splits of all runs; half the misses allowed are for each.
+    """
+    missed, kept = 1 - recall, 1.0
+    for _ in range(SPLITS):
+        kept = 1 - math.exp(-kept)
+    first = math.ceil(-math.log(missed / 2))
+    return first, math.ceil(-math.log(missed - math.exp(-first)) / kept)
+
+
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements each two of the sets have in common."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -163,21 +178,28 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
     of fewer words is one n-gram. Texts without words, null among them, are
     copies of each other. A class without any doc_id has a null class_id.
     """
-    runs = math.ceil(-math.log(1 - recall))  # two similar sets miss each other in a run with chance 1 / e at most
+    first_runs, all_runs = runs_needed(recall)
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in text_slices(batch["text"]):
                 sets = ngram_sets(texts, words)
-                trees = [path_tree(s, runs, threshold) for s in sets]
-                ends = np.cumsum([0, *(len(t[0]) for t in trees)])
-                tree = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*trees)], ["level", "above", "bucket"])
+                buckets = [path_tree(s, first_runs, threshold, splits=0)[2] for s in sets]
+                ends = np.cumsum([0, *map(len, buckets)])
                 raw = [packed(s) for s in sets]
                 nodes = [hashlib.blake2b(b, digest_size=16).digest() for b in raw]
-                columns = [batch["doc_id"].slice(at, len(texts)), pa.array(nodes), pa.ListArray.from_arrays(ends, tree), pa.array(raw)]
+                columns = [batch["doc_id"].slice(at, len(texts)), pa.array(nodes), pa.ListArray.from_arrays(ends, np.concatenate(buckets)), pa.array(raw)]
                 at += len(texts)
-                yield pa.record_batch(columns, names=["doc_id", "node", "paths", "grams"])
+                yield pa.record_batch(columns, names=["doc_id", "node", "buckets", "grams"])
+
+    def to_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(at, BLOCK)
+                trees = [path_tree(unpacked(g.as_py()), all_runs, threshold) for g in part["grams"]]
+                nodes = part["node"].take(pa.array(np.repeat(np.arange(len(trees)), [len(t[0]) for t in trees])))
+                yield pa.record_batch([nodes, *(pa.array(np.concatenate(x)) for x in zip(*trees))], names=["node", "level", "above", "bucket"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, ["bucket", "one", "other"]):
@@ -198,7 +220,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
             )
 
     sets = written(
-        docs.select("doc_id", "text").mapInArrow(to_sets, "doc_id long, node binary, paths array<struct<level int, above long, bucket long>>, grams binary"),
+        docs.select("doc_id", "text").mapInArrow(to_sets, "doc_id long, node binary, buckets array<long>, grams binary"),
         "ngram-sets",
     )
 
@@ -207,16 +229,20 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
         sizes = cells.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         return written(cells.join(sizes, "bucket"), "buckets")
 
-    paths = sets.select("node", F.explode("paths").alias("path")).select("node", "path.*")
-    cells = sized(paths.where("level = 0").select("node", "bucket").distinct())
+    cells = sized(sets.select("node", F.explode("buckets").alias("bucket")).distinct())
     done = cells.where(F.col("n") <= BLOCK)
-    for level in range(1, SPLITS + 1):
-        large = cells.where(F.col("n") > BLOCK).select(F.col("bucket").alias("above")).distinct()
-        if large.isEmpty():
-            break
-        below = paths.where(F.col("level") == level).join(large, "above", "left_semi")
-        cells = sized(below.select("node", "bucket").distinct())
-        done = done.union(cells.where(F.col("n") <= BLOCK))
+    crowded = cells.where(F.col("n") > BLOCK)
+    if not crowded.isEmpty():
+        again = sets.select("node", "grams").join(crowded.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+        paths = written(again.mapInArrow(to_trees, "node binary, level int, above long, bucket long"), "paths")
+        further = sized(paths.where((F.col("level") == 0) & (F.col("above") >= first_runs)).select("node", "bucket").distinct())
+        done = done.union(further.where(F.col("n") <= BLOCK))
+        cells = crowded.union(further.where(F.col("n") > BLOCK))
+        for level in range(1, SPLITS + 1):
+            large = cells.where(F.col("n") > BLOCK).select(F.col("bucket").alias("above")).distinct()
+            below = paths.where(F.col("level") == level).join(large, "above", "left_semi")
+            cells = sized(below.select("node", "bucket").distinct())
+            done = done.union(cells.where(F.col("n") <= BLOCK))
     done = done.union(cells.where(F.col("n") > BLOCK)).groupBy("node").agg(F.collect_set(F.struct("bucket", "n")).alias("cells"))
 
     # Each set is needed once, however many copies it has.

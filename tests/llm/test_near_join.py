@@ -62,6 +62,17 @@ def test_classes_and_links_match_all_pairs(make_docs, edited, monkeypatch, block
     assert sum(n for _, n in got.values()) > 0.98 * sum(n for _, n in wanted.values())
 
 
+def test_recall_holds_in_split_buckets():
+    """Pairs of random sets, just similar enough, that part in no run though every bucket is split to the last level."""
+    rng = np.random.default_rng(3)
+    runs, missed = near_join.runs_needed(0.999)[1], 0
+    for _ in range(3000):
+        whole = rng.integers(0, 2**32, 100, dtype=np.uint32)
+        a, b = (near_join.path_tree(s, runs, 0.8) for s in (whole, whole[:80]))
+        missed += not np.intersect1d(a[2][a[0] == near_join.SPLITS], b[2][b[0] == near_join.SPLITS]).size
+    assert missed <= 9
+
+
 def test_odd_rows(make_docs, odd_rows):
     got = near_duplicates(make_docs(odd_rows)).collect()
     classes = defaultdict(set)
