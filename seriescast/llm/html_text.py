@@ -7,7 +7,8 @@ begins. The text between such a surge and the next dive to zero is kept,
 whole, if it anywhere reaches the density of running text.
 
 Elements that say what they are help: navigation, forms, adverts, comments
-and the like weigh nothing, and if an ``article`` or ``main`` element holds
+and the like weigh nothing. A class, id or role is only a hint of that: an element
+with most of the page's text is looked into if no running text is left without it. If an ``article`` or ``main`` element holds
 most of the text, only its lines count.
 """
 
@@ -44,20 +45,29 @@ NAMES = re.compile(
 )
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
+#: Openings of names that tell of the layout or of what an element lacks or contains, not what it is.
+LAYOUT = re.compile(r"(?<!\S)(?:(?:no|not|non|has|with|without)[_-]\S*|elementor-widget(?!\S)|elementor-widget-)", re.I)
+
 WINDOW = 3
 DENSE = 80
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in FURNITURE or tag == "header" and not in_article:
-        return True
+def _is_furniture(tag: str, in_article: bool) -> bool:
+    return tag in FURNITURE or tag == "header" and not in_article
+
+
+def _is_named_furniture(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return False
-    return any(NAMES.search(a or b or c) for a, b, c in NAMING.findall(attributes))
+    return any(NAMES.search(LAYOUT.sub("", a or b or c)) for a, b, c in NAMING.findall(attributes))
 
 
-def _lines(html: str) -> list[tuple[str, int, str]]:
-    """(text, weight, enclosing element: article, main or none) of each line; a line of furniture is empty."""
+def _lines(html: str, opened: frozenset[int] = frozenset()) -> tuple[list[tuple[str, int, str]], dict[int, int]]:
+    """(text, weight, enclosing element: article, main or none) of each line; a line of furniture is empty.
+
+    Also the weight of each element skipped for its name, by its place in
+    ``html``; those at the places ``opened`` are not skipped.
+    """
     lines: list[tuple[str, int, str]] = []
     held: list[str] = []
     linked, in_link, skipped, skip_depth, inside = 0, False, "", 0, {"article": 0, "main": 0}
@@ -70,24 +80,28 @@ def _lines(html: str) -> list[tuple[str, int, str]]:
         held.clear()
         linked = 0
 
-    at = 0
+    at, named, skipped_link, weights = 0, None, False, {}
     for found in MARKUP.finditer(html):
         text, at = html[at : found.start()], found.end()
         if not skipped and text:
             held.append(text)
             linked += len(text) if in_link else 0
+        elif named is not None and not skipped_link:
+            weights[named] += len(text.strip())
         tag = (found[3] or "").lower()
         if not tag:
             continue
         closing = bool(found[2])
         if skipped and not (tag in inside and not closing):
             skip_depth += (tag == skipped) * (-1 if closing else 1)
+            if tag == "a" or tag in BLOCKS:
+                skipped_link = tag == "a" and not closing
             if skip_depth == 0:
-                skipped = ""
+                skipped, named = "", None
             elif tag in BLOCKS and not closing and not any(inside.values()):
                 lines.append(("", 0, ""))
             continue
-        skipped = ""
+        skipped, named = "", None
         if tag in BLOCKS:
             end_line()
             in_link = False
@@ -97,18 +111,39 @@ def _lines(html: str) -> list[tuple[str, int, str]]:
             in_link = not closing
         if tag in inside:
             inside[tag] = max(0, inside[tag] + (-1 if closing else 1))
-        elif not closing and tag not in VOID and _is_furniture(tag, found[4], any(inside.values())):
-            end_line()
-            skipped, skip_depth = tag, 1
+        elif not closing and tag not in VOID:
+            if _is_furniture(tag, any(inside.values())):
+                end_line()
+                skipped, skip_depth = tag, 1
+            elif at not in opened and _is_named_furniture(tag, found[4]):
+                end_line()
+                skipped, skip_depth, named, skipped_link = tag, 1, at, in_link
+                weights[at] = 0
     if not skipped:
         held.append(html[at:])
     end_line()
-    return lines
+    return lines, weights
+
+
+def _has_running_text(lines: list[tuple[str, int, str]]) -> bool:
+    return any(sum(weight for _, weight, _ in lines[i : i + WINDOW]) >= DENSE for i in range(len(lines)))
+
+
+def _page_lines(html: str) -> list[tuple[str, int, str]]:
+    """The page's lines, with those of elements that hold its main text in spite of their names."""
+    opened: frozenset[int] = frozenset()
+    while True:
+        lines, weights = _lines(html, opened)
+        place = max(weights, key=weights.__getitem__, default=None)
+        others = sum(weight for _, weight, _ in lines) + sum(weights.values())
+        if place is None or weights[place] < DENSE or 2 * weights[place] <= others or _has_running_text(lines):
+            return lines
+        opened |= {place}
 
 
 def main_text(html: str | None) -> str:
     """The page's main text, its blocks joined by an empty line; empty for null and for pages without text."""
-    lines = _lines(html or "")
+    lines = _page_lines(html or "")
     total = sum(weight for _, weight, _ in lines)
     for element in ("article", "main"):
         own = [line for line in lines if line[2] == element]

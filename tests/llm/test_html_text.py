@@ -47,3 +47,11 @@ def test_long_pages_take_linear_time():
 def test_table_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (1, "u", "<p>a", "y"), (None, None, "", None)], "page_id long, url string, html string, text string")
     assert sorted(r.text for r in extract_main_text(pages).collect()) == ["", "", "a"]
+
+
+@pytest.mark.parametrize("name", ["entry-content no-sidebar", "elementor-widget elementor-widget-text-editor", "has-share", "page-widget"])
+@pytest.mark.parametrize("around", ["{}", "<article><h1>Heading</h1>{}</article>"])
+def test_layout_names_do_not_hide_the_text(name, around):
+    text = "Running text of a made-up page, long enough to be what the page is about. " * 3
+    page = around.format(f"<div class='{name}'><p>{text}</p></div>") + "<div class='ad'>Buy now</div>"
+    assert text.strip() in main_text(page) and "Buy" not in main_text(page)
