@@ -1,4 +1,4 @@
-"""The operators applied to a folder of corpus tables: ``documents``, ``pages`` and ``benchmark``.
+"""The operators applied to a folder of corpus tables: ``documents``, ``pages``, ``benchmark`` and ``labels``.
 
 Each function takes (spark, data_dir) and runs over the whole table.
 """
@@ -14,14 +14,17 @@ from seriescast.llm.decontaminate import find_leaks
 from seriescast.llm.exact_dedup import exact_duplicates
 from seriescast.llm.html_text import extract_main_text
 from seriescast.llm.language import identify_languages, train_language_model
+from seriescast.llm.lexical_search import search
 from seriescast.llm.line_templates import drop_recurring_lines
 from seriescast.llm.near_join import near_duplicates
 from seriescast.llm.packing import pack_documents
+from seriescast.llm.resample import rank_by_likeness
 from seriescast.llm.sharding import shard_by_bytes
 from seriescast.llm.surrogates import replace_personal_data
 from seriescast.llm.tables import new_folder
 from seriescast.llm.token_files import read_token_files, write_token_files
 from seriescast.llm.token_ids import tokenizer_spec
+from seriescast.llm.toxicity import score_toxicity, train_toxicity_model
 from seriescast.sources.tables import read_table
 
 
@@ -109,3 +112,21 @@ def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = spark.conf.get("spark.seriescast.surrogateKey", None) or secrets.token_hex(32)
     return replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key.encode())
+
+
+def likest_to_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark: doc_id, n_features, weight, score, rank."""
+    return rank_by_likeness(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def best_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for each benchmark item: item_id, rank, doc_id, score."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that a quarter of the labels (``held_out``) takes no part in."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_toxicity_model(docs.where(~held_out), read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
