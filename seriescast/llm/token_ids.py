@@ -4,15 +4,16 @@ Natural text repeats its words, and a byte-level BPE tokenizer never merges
 across the space before a word. So each distinct word of a batch is encoded
 once, and the ids of the texts are gathered from those of their words. Texts
 in which white space precedes a space are encoded directly, since there the
-tokenizer groups the run of white space as a whole.
+tokenizer groups the run of white space as a whole, and so are those that
+spell out a special token.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A space after other white space.
 SPACE_RUN = r"[\s\x0b\x{85}\pZ] "
 
+#: An empty word, or one that ends in white space.
+ENDS_IN_SPACE = r"(?:^|[\s\x0b\x1c-\x1f\x{85}\pZ])$"
+
 #: Bytes of text encoded at a time, and words remembered, which bound a worker's memory.
 SLICE_BYTES = 3 << 20
 REMEMBERED_WORDS = 250_000
@@ -39,19 +43,18 @@ def tokenizer_spec(spark: SparkSession, path: str | None = None) -> str:
         return f.read()
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter by which a byte-level vocabulary writes each byte: printable Latin-1 as itself, others from U+0100 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+#: How a byte-level vocabulary writes the space, which opens the first token of a word after it.
+SPACE_LETTER = "\u0120"
+
+#: Words encoded in one call: enough to save calls, few enough for the tokenizer's cache.
+WORDS_PER_CALL = 1000
 
 
 class TextEncoder:
-    """Encodes Arrow columns of texts; strings of special tokens count as ordinary text."""
+    """Encodes Arrow columns of texts, and remembers the words that come again."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         made = json.loads(spec)
         before = made.get("pre_tokenizer") or {}
         self.by_word = (
@@ -61,60 +64,65 @@ class TextEncoder:
             and before.get("use_regex", True)
             and not before.get("add_prefix_space")
         )
-        self.letters = _byte_letters()
-        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self._forget()
-
-    def _forget(self) -> None:
-        self.slots: dict[str, int] = {}
-        self.pool = array("I")
-        self.ends = array("q", [0])
-
-    def _letters_only(self, word: str, space: str) -> list[int]:
-        """Ids of letters after at most one space: one unit for the tokenizer, so its model is asked directly."""
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(self.letters)
-        return [t.id for t in self.tokenizer.model.tokenize((space and self.letters[32]) + word)]
-
-    def _ids(self, word: str, space: str = " ") -> list[int]:
-        """Ids of ``space`` (one or none) and a word without spaces in it."""
-        if word.isalpha():
-            return self._letters_only(word, space)
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            return self._letters_only(word[:-1], space) + self._letters_only(word[-1], "")
-        before, line_end, after = word.partition("\n")
-        if before and after and before[-1:].isprintable() and after[:1].isprintable():
-            return self._ids(before, space) + self.line_end + self._ids(after, "")
-        return self.tokenizer.encode(space + word, add_special_tokens=False).ids
-
-    def _slots_of(self, words: list[str]) -> np.ndarray:
-        slots = self.slots
-        for word in words:
-            if word not in slots:
-                self.pool.extend(self._ids(word))
-                slots[word] = len(self.ends) - 1
-                self.ends.append(len(self.pool))
-        return np.fromiter(map(slots.__getitem__, words), np.int64, len(words))
+        self.special = [token["content"] for token in made.get("added_tokens", [])]
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE_LETTER)]] = True
+        self.words = pa.array([], pa.string())
+        self.known = _lists([])  # their ids
+        self.uses = np.empty(0, np.int64)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _ids_of_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Ids of a space and the word, for each of ``words``, none of which holds a space."""
+        alone = pc.match_substring_regex(words, ENDS_IN_SPACE)  # would run into the next word's space
+        joined, found = words.filter(pc.invert(alone)), [_lists([])]
+        ends = pa.array(np.append(np.arange(0, len(joined), WORDS_PER_CALL), len(joined)), pa.int32())
+        for text in pc.binary_join(pa.ListArray.from_arrays(ends, joined), " ").to_pylist():
+            ids = self._ids(" " + text)
+            starts = np.flatnonzero(self.opens_word[ids])
+            found.append(pa.LargeListArray.from_arrays(np.append(starts, len(ids)), ids))
+        found.append(_lists([self._ids(" " + w) for w in words.filter(alone).to_pylist()]))
+        place = np.argsort(np.argsort(alone.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        return pa.concat_arrays(found).take(pa.array(place))
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        """Where ``known`` has each of the distinct ``words``."""
+        found = pc.index_in(words, value_set=self.words)
+        new = words.filter(found.is_null())
+        slots = pc.fill_null(found, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        slots[found.is_null().to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.known = pa.concat_arrays([self.known, self._ids_of_words(new)])
+        self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
+        self.uses[slots] += 1
+        return slots
+
+    def _forget_rare_words(self) -> None:
+        """Keep the half of the words that most slices of text needed; older uses count less and less."""
+        if len(self.words) > REMEMBERED_WORDS:
+            kept = np.argsort(-self.uses, kind="stable")[: REMEMBERED_WORDS // 2]
+            self.words, self.known, self.uses = self.words.take(pa.array(kept)), self.known.take(pa.array(kept)), self.uses[kept] // 2
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.slots) > REMEMBERED_WORDS:
-            self._forget()
+        self._forget_rare_words()
         words = pc.split_pattern(texts, " ")
         per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
         firsts = np.cumsum(per_text) - per_text
         flat = words.flatten()
         coded = flat.dictionary_encode()
-        slots = self._slots_of(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
-        known = pa.LargeListArray.from_arrays(np.array(self.ends), np.array(self.pool))
+        slots = self._slots_of(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
         # No space goes before the first word of a text.
-        opening = pa.array([self._ids(w, "") if w else [] for w in flat.take(pa.array(firsts)).to_pylist()], known.type)
-        slots[firsts] = len(known) + np.arange(len(firsts))
-        found = pa.chunked_array([known, opening]).combine_chunks().take(pa.array(slots))
+        opening = _lists([self._ids(w) for w in flat.take(pa.array(firsts)).to_pylist()])
+        slots[firsts] = len(self.known) + np.arange(len(firsts))
+        found = pa.concat_arrays([self.known, opening]).take(pa.array(slots))
         lengths = pc.list_value_length(found).to_numpy(zero_copy_only=False)
         return found.flatten().to_numpy(zero_copy_only=False), np.add.reduceat(lengths, firsts)
 
     def _encode_directly(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.asarray(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts.to_pylist()]
+        found = [self._ids(t) for t in texts.to_pylist()]
         return np.concatenate(found), np.asarray([len(x) for x in found], np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +133,8 @@ class TextEncoder:
         if not self.by_word:
             return self._encode_directly(texts)
         runs = pc.match_substring_regex(texts, SPACE_RUN).to_numpy(zero_copy_only=False)
+        for token in self.special:
+            runs = runs | pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         if not runs.any():
             return self._encode_by_word(texts)
         parts, lengths = [], []
@@ -135,6 +145,17 @@ class TextEncoder:
         return np.concatenate(parts), np.concatenate(lengths)
 
 
+def _lists(ids: list[np.ndarray]) -> pa.LargeListArray:
+    offsets = np.cumsum([0, *map(len, ids)])
+    return pa.LargeListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.uint32), *ids]))
+
+
+@lru_cache(maxsize=1)
+def text_encoder(spec: str) -> TextEncoder:
+    """The encoder of this process, which later tasks find with the words that it remembers."""
+    return TextEncoder(spec)
+
+
 def _stretches(flags: np.ndarray) -> Iterator[tuple[int, int]]:
     """Bounds of the stretches of equal flags."""
     edges = np.flatnonzero(np.diff(flags)) + 1
@@ -153,7 +174,7 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 def encoded_rows(batches: Iterator[pa.RecordBatch], spec: str, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
     """(doc_id, ids with ``end_id`` after them) of each row of (doc_id, text)."""
-    encoder = TextEncoder(spec)
+    encoder = text_encoder(spec)
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
         for texts in text_slices(batch["text"]):

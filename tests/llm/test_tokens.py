@@ -25,7 +25,6 @@ def spec(spark):
 
 def expected_ids(spec, texts, end_id):
     plain = Tokenizer.from_str(spec)
-    plain.encode_special_tokens = True
     return [plain.encode(t or "", add_special_tokens=False).ids + [end_id] for t in texts]
 
 
