@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 #: Opens the name of a catalog's schema where a folder could stand.
@@ -20,6 +21,7 @@ MODEL_PARAMS = "model_params"
 RUN_METRICS = "run_metrics"
 SCORE_REQUESTS = "score_requests"
 SCORE_RESPONSES = "score_responses"
+SALES_CALENDAR = "sales_calendar"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,9 +44,48 @@ def qualified_name(*parts: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, in whatever store the path names."""
+    """Whether a file or folder exists, in whatever store the path names; ``*`` stands for any name."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found))
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file unless there is one; of several callers at once only one gets True."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getScheme() == "file":  # Hadoop's local writer looks first and creates later
+        local = found.toUri().getPath()
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        try:
+            with open(local, "x", encoding="utf-8") as f:
+                f.write(text)
+            return True
+        except FileExistsError:
+            return False
+    try:
+        out = store.create(found, False)
+    except Py4JJavaError:
+        if store.exists(found):
+            return False
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
+
+
+def small_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Names and texts of the small files directly in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(path):
+        return {}
+    found = [f.getPath() for f in store.listStatus(path) if f.isFile()]
+    return {f.getName(): jvm.org.apache.commons.io.IOUtils.toString(store.open(f), "UTF-8") for f in found}
+
+
+def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SALES_CALENDAR)
 
 
 def sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:

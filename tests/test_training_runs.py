@@ -1,8 +1,13 @@
 """Training runs number their versions from the registry, and the band keeps its first-day width."""
 
+import tempfile
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
 from pyspark.sql import functions as F
 
 from seriescast.plans import stored, training
+from seriescast.sources import model_store
 
 
 def test_first_day_has_the_residual_width(spark, data_root):
@@ -21,3 +26,40 @@ def test_each_run_takes_the_next_version_and_a_resumed_run_keeps_its_own(spark,
     runs = [training.register_model_version(spark, sf_small, run_id=run).first() for run in (None, "made-up-run", "made-up-run")]
     assert [r.version for r in runs] == [wanted] * 3
     assert runs[0].run_id != runs[1].run_id == runs[2].run_id == "made-up-run"
+
+
+def test_trainings_share_a_registry(spark, sf_small):
+    registry = tempfile.mkdtemp(prefix="registry-test-")
+    first, second, resumed = (
+        training.register_model_version(spark, sf_small, run_id=run, registry=registry).first() for run in ("run-a", "run-b", "run-a")
+    )
+    assert int(second.version) == int(first.version) + 1 and resumed.version == first.version
+    result = training.train_register_forecast_model(spark, sf_small, registry=registry, run_id="run-c")
+    listed = {r.run_id: r.version for r in model_store.listing(spark, registry).collect()}
+    assert int(listed["run-c"]) == int(second.version) + 1 and result.count() > 0
+
+
+def test_registrations_at_the_same_time_get_different_numbers(spark):
+    registry = tempfile.mkdtemp(prefix="registry-test-")
+    models = spark.createDataFrame([(1, 2.0)], "store int, k double")
+    with ThreadPoolExecutor(6) as pool:
+        versions = list(pool.map(lambda i: model_store.register(spark, registry, models, "a.b.c", f"run-{i}"), range(12)))
+    assert sorted(map(int, versions)) == list(range(1, 13))
+    assert {r.version: r.run_id for r in model_store.listing(spark, registry).collect()} == {v: f"run-{i}" for i, v in enumerate(versions)}
+
+
+def test_a_stopped_registration_is_taken_up_again(spark, monkeypatch):
+    """The run stops after its model rows are written; meanwhile another run registers."""
+    registry = tempfile.mkdtemp(prefix="registry-test-")
+    models = spark.createDataFrame([(1, 2.0, "a.b.c"), (1, 3.0, "a.b.d")], "store int, k double, model_name string")
+    names = ["a.b.c", "a.b.d"]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(model_store, "dt", None)  # the clock is read between writing the models and listing them
+        with pytest.raises(AttributeError):
+            model_store.register_all(spark, registry, models, names, "run-a")
+    assert model_store.listing(spark, registry).count() == 0
+    other = model_store.register(spark, registry, models.drop("model_name"), "a.b.c", "run-b")
+    assert model_store.register_all(spark, registry, models, names, "run-a") == {"a.b.c": "1", "a.b.d": "1"} and other == "2"
+    assert model_store.read_version(spark, registry, "a.b.c", "1").count() == 1
+    assert model_store.listing(spark, registry).count() == 3
