@@ -9,9 +9,11 @@ its own, so nothing lands on a machine-local disk of a cluster node.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -68,3 +70,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_by_value(module: str) -> None:
+    """Serialise a loaded module's code with the tasks, so executors need no installed copy of the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
