@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seriescast.session import new_work_dir
-from seriescast.sources import fact_tables, tables
+from seriescast.sources import fact_tables, month_summaries, tables
 
 
 def upsert_sales_facts(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -20,3 +20,15 @@ SELECT fact_id, date, store, sales, ingested_at FROM (
   SELECT *, row_number() OVER (PARTITION BY fact_id ORDER BY ingested_at DESC, sales DESC NULLS LAST) AS rn FROM sales_facts)
 WHERE rn = 1
 """
+
+
+def outlier_bounds_by_month(spark: SparkSession, data_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """Per store and month the quartiles and outlier bound of the 12 months that end with it, and the month's outliers.
+
+    They come from one stored summary per store and month. With a given
+    ``summaries_path`` only the months that newly arrived facts touch are
+    summed up again.
+    """
+    path = summaries_path or new_work_dir(spark, "month-summaries")
+    month_summaries.refresh(spark, path, tables.sales_facts(spark, data_dir))
+    return month_summaries.outlier_bounds(month_summaries.read(spark, path))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriescast.functions.dates import iso_weekday, offsets
@@ -98,3 +98,61 @@ def as_of_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*keys)
         .agg(*error_aggregates(which=("n_eval", "mae", "rmse")))
     )
+
+
+CALIBRATED_FORECAST_BANDS_SQL = f"""
+WITH daily AS (SELECT store, CAST(date AS DATE) AS ds, SUM(sales) AS total FROM sales_facts WHERE date IS NOT NULL GROUP BY ALL),
+last AS (SELECT store, CAST(date_trunc('month', MAX(ds)) + INTERVAL 1 MONTH AS DATE) AS last_cutoff FROM daily GROUP BY store),
+cutoffs AS (SELECT store, CAST(unnest(generate_series(DATE '2020-01-01', last_cutoff, INTERVAL 1 MONTH)) AS DATE) AS cutoff FROM last),
+known AS (SELECT c.cutoff, d.* FROM cutoffs c JOIN daily d ON c.store IS NOT DISTINCT FROM d.store AND d.ds < c.cutoff WHERE total IS NOT NULL),
+q AS (SELECT cutoff, store, quantile_disc(total, 0.25) AS q1, quantile_disc(total, 0.75) AS q3 FROM known GROUP BY ALL),
+cx AS (SELECT k.cutoff, k.store, isodow(ds) AS weekday, CAST(total AS DOUBLE) AS y, CAST(ds - k.cutoff AS DOUBLE) AS x
+       FROM known k JOIN q ON k.cutoff = q.cutoff AND k.store IS NOT DISTINCT FROM q.store
+       WHERE total > 0 AND total <= q3 + 1.5 * (q3 - q1)),
+wd AS (SELECT cutoff, store, weekday, AVG(x) AS mx, AVG(y) AS my, COALESCE(regr_sxx(y, x), 0) AS sxx, COALESCE(regr_sxy(y, x), 0) AS sxy
+       FROM cx GROUP BY ALL),
+st AS (SELECT cutoff, store, SUM(sxy) / SUM(sxx) AS slope FROM wd GROUP BY ALL HAVING SUM(sxx) > 0),
+ahead AS (SELECT st.store, st.cutoff, h, w.my + st.slope * (h - 1 - w.mx) AS yhat
+  FROM st JOIN (SELECT CAST(unnest(range(1, {HORIZON + 1})) AS INTEGER) AS h) ON TRUE
+  JOIN wd w ON w.cutoff = st.cutoff AND w.store IS NOT DISTINCT FROM st.store AND w.weekday = isodow(st.cutoff + h - 1)),
+scored AS (SELECT a.*, a.cutoff + h - 1 AS ds, d.total AS y FROM ahead a
+  LEFT JOIN daily d ON d.store IS NOT DISTINCT FROM a.store AND d.ds = a.cutoff + h - 1),
+past AS (SELECT *, list_sort(COALESCE(list(abs(y - yhat)) FILTER (y IS NOT NULL)
+    OVER (PARTITION BY store, h ORDER BY cutoff ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), [])) AS errors FROM scored),
+wide AS (SELECT *, len(errors) AS n_errors, errors[(19 * (len(errors) + 1) + 19) // 20] AS width FROM past)
+SELECT CAST(store AS INTEGER) AS store, cutoff, h, CAST(ds AS DATE) AS ds, CAST(y AS BIGINT) AS y, yhat, CAST(n_errors AS BIGINT) AS n_errors,
+  yhat - width AS yhat_lower, yhat + width AS yhat_upper FROM wide
+"""
+
+
+def calibrated_forecast_bands(spark: SparkSession, data_dir: str, coverage_path: str | None = None) -> DataFrame:
+    """At each month start the next 10 days with a band as wide as 95% of past errors the same number of days ahead.
+
+    Too few past errors give no band. The share of totals inside the band, by
+    days ahead, is written to ``coverage_path``, by default a new folder of the
+    shared work folder: h, n, coverage.
+    """
+    keys = [*KEYS, "cutoff"]
+    daily = prepare.daily_totals(_facts(spark, data_dir), KEYS).checkpoint()
+    always = F.lit(None).cast("date")
+    last = daily.groupBy("store").agg(as_of.next_month(F.max("date")).alias("last_cutoff"))
+    totals = as_of.totals_at_month_starts(daily.withColumns({"known_from": always, "known_until": always}), last, KEYS)
+    cleaned = prepare.add_cleaning(prepare.add_outlier_bounds(totals.withColumn("is_holdout", F.lit(False)), keys))
+    fits = linear.fit_weekday_line(prepare.to_model_frame(cleaned, keys), keys)
+    ahead = fits.withColumn("h", F.explode(offsets(1, HORIZON))).withColumn("ds", F.date_add("cutoff", F.col("h") - 1))
+    ahead = ahead.where(iso_weekday("ds") == F.col("weekday")).withColumn("yhat", linear.weekday_line_at())
+    actual = daily.select("store", F.col("date").alias("ds"), F.col("sales").alias("y"))
+    scored = join_null_safe(ahead, actual, [*KEYS, "ds"], "left")
+    earlier = Window.partitionBy(*KEYS, "h").orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
+    errors = F.sort_array(F.collect_list(F.abs(F.col("y") - F.col("yhat"))).over(earlier))  # one a month at most
+    n_errors = F.size("errors")
+    width = F.try_element_at("errors", F.floor((19 * (n_errors + 1) + 19) / 20).cast("int"))
+    bands = scored.withColumn("errors", errors).withColumn("width", width).select(
+        "store", "cutoff", "h", "ds", "y", "yhat", n_errors.cast("bigint").alias("n_errors"),
+        (F.col("yhat") - F.col("width")).alias("yhat_lower"), (F.col("yhat") + F.col("width")).alias("yhat_upper"),
+    ).checkpoint()
+    judged = bands.where("y IS NOT NULL AND yhat_lower IS NOT NULL")
+    inside = F.avg(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")).cast("double"))
+    coverage = judged.groupBy("h").agg(F.count(F.lit(1)).alias("n"), inside.alias("coverage"))
+    coverage.write.parquet(coverage_path or new_work_dir(spark, "band-coverage"))
+    return bands

@@ -3,8 +3,8 @@
 Both only ever grow by appended files, and the newest entry of a key wins
 when they are read. So a batch costs its own size and not the table's, a job
 that stops at any point loses no stored rows, and a batch applied twice
-changes nothing. To compact a table, write what its reader returns to a new
-path.
+changes nothing. The compaction jobs write a table with one row per key to a
+new folder, which takes over once it is whole; the old one is left as it is.
 
 * Current facts: the row of each ``fact_id`` that arrived last (then the one
   with the greatest value). Progress -- the latest arrival time applied -- is
@@ -43,6 +43,11 @@ def applied_through(spark: SparkSession, table_path: str):
 def upsert_facts(table_path: str, batch: DataFrame) -> None:
     """Add a batch of fact rows to the current-facts table, then record the progress."""
     batch.select(*FACT_COLUMNS).write.mode("append").parquet(table_path)
+    record_progress(batch, table_path)
+
+
+def record_progress(batch: DataFrame, table_path: str) -> None:
+    """Note that the facts up to the latest of ``batch`` are in the table."""
     through = batch.agg(F.max("ingested_at").alias("applied_through"))
     through.write.mode("append").parquet(_progress_path(table_path))
 
@@ -66,6 +71,17 @@ def read_current_facts(spark: SparkSession, table_path: str) -> DataFrame:
     return rows.select("fact_id", "newest.date", "newest.store", "newest.sales", "newest.ingested_at")
 
 
+def compact_current_facts(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the table with one row per fact to ``new_path``, which must not exist, and go on from there.
+
+    Its progress is noted last. Until then the new table counts as empty, and applying the log to it loses nothing.
+    """
+    done = applied_through(spark, table_path)
+    read_current_facts(spark, table_path).write.parquet(new_path)
+    if done is not None:
+        spark.createDataFrame([(done,)], PROGRESS_SCHEMA).write.parquet(_progress_path(new_path))
+
+
 def write_daily_totals(daily: DataFrame, table_path: str, batch: int = 0) -> None:
     """Append whole totals (``store, date, sales``); those of the greatest ``batch`` count."""
     daily.select("store", "date", "sales").write.mode("append").parquet(f"{table_path}/batch={batch:012d}")
@@ -87,3 +103,9 @@ def refresh_daily_totals(spark: SparkSession, table_path: str, facts: DataFrame,
 def read_daily_totals(spark: SparkSession, table_path: str) -> DataFrame:
     stored = spark.read.schema(TOTALS_SCHEMA).parquet(table_path)
     return stored.groupBy("store", "date").agg(F.max_by("sales", "batch").alias("sales"))
+
+
+def compact_daily_totals(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the table with one row per store and day to ``new_path``, which must not exist."""
+    last = spark.read.schema(TOTALS_SCHEMA).parquet(table_path).agg(F.max("batch")).first()[0] or 0
+    read_daily_totals(spark, table_path).write.parquet(f"{new_path}/batch={last:012d}")

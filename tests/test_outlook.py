@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriescast.operators import as_of, events, prepare
 from seriescast.plans import outlook, series
-from tests.oracle import assert_same, duckdb_rows
+from tests.oracle import assert_close, assert_same, duckdb_rows
 
 D = dt.date
 
@@ -92,3 +92,11 @@ def test_holdout_totals_do_not_reach_the_forecast(spark, sf_small):
         weights = pooled.fit_pooled(prepare.train_split(rows))
         found.append({(r.store, r.date): r.yhat for r in pooled.predict_pooled(prepare.holdout_split(rows), weights).collect()})
     assert found[0] == pytest.approx(found[1]) and len(found[0]) > 10
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "odd"])
+def test_calibrated_bands_equal_their_sql(spark, data_root, size):
+    folder, report = f"{data_root}/{size}", tempfile.mkdtemp(prefix="coverage-test-") + "/coverage"
+    bands = outlook.calibrated_forecast_bands(spark, folder, report)
+    assert_close(bands, folder, outlook.CALIBRATED_FORECAST_BANDS_SQL, n_keys=3)
+    assert all(r.coverage > 0.85 for r in spark.read.parquet(report).collect())

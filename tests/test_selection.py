@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 import tempfile
 import uuid
@@ -15,9 +14,7 @@ from seriescast.operators.candidates import KINDS
 from seriescast.plans import selection, series
 from seriescast.session import checkpoint_root
 from seriescast.sources import model_store
-from tests.oracle import assert_same, duckdb_rows
-
-EPOCH = dt.date(1970, 1, 1)
+from tests.oracle import assert_same, duckdb_rows, stored_forecast
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
@@ -62,18 +59,6 @@ def test_stored_winners_forecast_what_their_kind_says(spark, sf_mid):
     assert len(checked) > 50 and all(a == pytest.approx(b, rel=1e-9) for a, b in checked)
 
 
-def stored_forecast(row, day):
-    """The stored formula, term by term; ``day`` counts from 1970-01-01."""
-    first, last = ((row[c] - EPOCH).days for c in ("first_ds", "last_ds"))
-    t = (day - first) / (last - first)
-    value = row["m"] + row["k"] * t + sum(d * max(t - c, 0) for c, d in zip(row["changepoints"], row["deltas"]))
-    for season in row["seasonalities"]:
-        for i, beta in enumerate(season["beta"]):
-            wave = math.cos if i % 2 else math.sin
-            value += beta * wave(2 * math.pi * (i // 2 + 1) * day / season["period"])
-    return row["y_scale"] * value
-
-
 def test_promotion_keeps_the_better_model_of_each_store(spark, sf_mid):
     registry = tempfile.mkdtemp(prefix="registry-test-")
     first, again = (selection.retrain_and_promote(spark, sf_mid, registry, "run-1").collect() for _ in range(2))
@@ -92,7 +77,7 @@ def test_promotion_keeps_the_better_model_of_each_store(spark, sf_mid):
     assert {(r.model_name, r.store) for r in first} <= set(stored) and len(first) > 10
     for r in first:
         row = stored[r.model_name, r.store]
-        errors = [y - stored_forecast(row, (ds - EPOCH).days) for ds, y in held[r.store] if y is not None and ds > row["last_ds"]]
+        errors = [y - stored_forecast(row, ds) for ds, y in held[r.store] if y is not None and ds > row["last_ds"]]
         assert r.champion_version == row["version"] and r.n_eval == len(errors)
         if errors:
             assert r.champion_rmse == pytest.approx(math.sqrt(sum(e * e for e in errors) / len(errors)), rel=1e-6)

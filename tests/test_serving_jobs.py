@@ -11,6 +11,7 @@ import pytest
 
 from seriescast.plans import series, serving
 from seriescast.sources import tables
+from tests.oracle import assert_close, duckdb_rows
 
 MODEL = "shop.sales.daily"
 REQUESTS = [  # made up for the test
@@ -67,3 +68,40 @@ def test_jobs_read_catalog_tables_by_name(spark, sf_small):
     spark.sql("DROP DATABASE shop_test CASCADE")
     with pytest.raises(ValueError):
         tables.qualified_name("shop", "", "daily")
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_dashboard_equals_its_sql(spark, data_root, size):
+    assert_close(serving.serving_dashboard(spark, f"{data_root}/{size}"), f"{data_root}/{size}", serving.SERVING_DASHBOARD_SQL, n_keys=2)
+
+
+SERVED_ACCURACY_SQL = """
+WITH first AS (SELECT request_id, arg_min(payload, (responded_at, response_id)) AS payload FROM score_responses WHERE status_code = 200 GROUP BY 1),
+record AS (SELECT request_id, unnest(CAST(json_extract(payload, '$.predictions') AS JSON[])) AS j FROM first WHERE json_valid(payload)),
+daily AS (SELECT store, CAST(date AS DATE) AS ds, SUM(sales) AS y FROM sales_facts WHERE date IS NOT NULL GROUP BY ALL),
+e AS (SELECT model_name, y - CAST(j->>'yhat' AS DOUBLE) AS err FROM record JOIN score_requests USING (request_id)
+      JOIN daily ON daily.store = CAST(j->>'store' AS INTEGER) AND ds = CAST(left(j->>'ds', 10) AS DATE) WHERE y IS NOT NULL)
+SELECT model_name, COUNT(*) AS n, AVG(abs(err)) AS mae, sqrt(AVG(err * err)) AS rmse FROM e GROUP BY 1
+"""
+
+
+def test_accuracy_of_served_forecasts(spark, sf_mid):
+    assert_close(serving.served_forecast_accuracy(spark, sf_mid), sf_mid, SERVED_ACCURACY_SQL, n_keys=1)
+
+
+def test_served_forecasts_beside_recent_history(spark, sf_mid):
+    """Every served record with a store, from 60 days before its last cleaned day on, with that day's cleaned total."""
+    clean = {(r[0], r[1]): r[2] for r in duckdb_rows(sf_mid, series.CLEAN_MODEL_FRAME_SQL)[1]}
+    last = {}
+    for store, ds in clean:
+        last[store] = max(last.get(store, ds), ds)
+    sql = """SELECT response_id, unnest(CAST(json_extract(payload, '$.predictions') AS JSON[])) AS j FROM score_responses
+             WHERE status_code = 200 AND json_valid(payload)"""
+    wanted = []
+    for response_id, record in duckdb_rows(sf_mid, sql)[1]:
+        record = json.loads(record)
+        store, ds = record.get("store"), dt.date.fromisoformat(record["ds"][:10])
+        if store is not None and store in last and ds >= last[store] - dt.timedelta(60):
+            wanted.append((response_id, store, ds, record["yhat"], clean.get((store, ds))))
+    got = serving.compare_served_forecast_to_history(spark, sf_mid).select("response_id", "store", "ds", "yhat", "y").collect()
+    assert len(wanted) > 100 and sorted(map(str, map(tuple, got))) == sorted(str((*w[:4], w[4] and int(w[4]))) for w in wanted)

@@ -62,3 +62,22 @@ def test_daily_totals_refresh_does_not_depend_on_the_watermark(spark):
         assert _rows(got) == want
         # A rerun with the same watermark changes nothing.
         assert _rows(fact_tables.refresh_daily_totals(spark, path, log, watermark)) == want
+
+
+def test_compacted_tables_have_one_row_per_key_and_go_on(spark):
+    log = spark.createDataFrame(LOG, SCHEMA)
+    root = tempfile.mkdtemp(prefix="compact-test-")
+    facts, days = os.path.join(root, "facts"), os.path.join(root, "days")
+    early = log.where(F.col("ingested_at") <= F.lit(T(2024, 1, 15)))
+    fact_tables.apply_fact_log(spark, facts, early)
+    fact_tables.upsert_facts(facts, early)
+    fact_tables.write_daily_totals(prepare.daily_totals(early, ["store"]), days)
+    fact_tables.refresh_daily_totals(spark, days, early, T(2024, 1, 1))
+    fact_tables.compact_current_facts(spark, facts, facts + "-new")
+    fact_tables.compact_daily_totals(spark, days, days + "-new")
+    stored = spark.read.parquet(facts + "-new")
+    assert stored.count() == stored.select("fact_id").distinct().count() == 4 < spark.read.parquet(facts).count()
+    assert spark.read.parquet(days + "-new").groupBy("store", "date").count().where("count > 1").count() == 0
+    assert _rows(fact_tables.apply_fact_log(spark, facts + "-new", log)) == _rows(fact_tables.apply_fact_log(spark, facts, log))
+    got = fact_tables.refresh_daily_totals(spark, days + "-new", log, T(2024, 1, 15))
+    assert _rows(got) == _rows(prepare.daily_totals(log, ["store"]).select("store", "date", "sales"))
