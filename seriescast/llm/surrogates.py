@@ -1,9 +1,10 @@
 """Personal data and secrets replaced by surrogates of the same kind and format.
 
 A value's surrogate comes from a keyed permutation of all values of its
-format: digits give digits, vowels vowels, and separators stay. So a value has
-the same surrogate everywhere, different values have different ones, and no
-table of values is kept. Check digits are made valid again, e-mail addresses
+format: digits give digits, vowels vowels, and separators stay. A surrogate
+that has another format, in which it could meet another value's, is permuted
+again. So a value has the same surrogate everywhere, different values have
+different ones, and no table of values is kept. Check digits are made valid again, e-mail addresses
 end in a reserved domain, and given names are exchanged within a list of their
 gender and script.
 """
@@ -73,6 +74,40 @@ def permuted(value: str, key: bytes, alphabets: list[str] = ALPHABETS) -> str:
     return "".join(out)
 
 
+def _permuted_within(value: str, key: bytes, alphabets: list[str], belongs: Callable[[str], bool]) -> str:
+    """The first of the repeated permutations of ``value`` that ``belongs``, as the value does itself: still one to one."""
+    found = permuted(value, key, alphabets)
+    while not belongs(found):
+        found = permuted(found, key, alphabets)
+    return found
+
+
+def _is_key_id(value: str) -> bool:
+    return re.fullmatch("AKIA[0-9A-Z]{16}", value) is not None
+
+
+def _is_hex(value: str) -> bool:
+    return re.fullmatch("[0-9a-f]+", value) is not None
+
+
+def _secret(value: str, key: bytes) -> str:
+    """Access key ids and hexadecimal secrets stay such, and no other secret becomes one."""
+    if _is_key_id(value):
+        return "AKIA" + permuted(value[4:], key, KEY_LETTERS)
+    if _is_hex(value):
+        return permuted(value, key, HEX)
+    return _permuted_within(value, key, ALPHABETS, lambda found: not _is_hex(found) and not _is_key_id(found))
+
+
+def _email(value: str, key: bytes) -> str:
+    """All spellings of an address, which differ in capitals, keep standing for one."""
+    small = value.lower()
+    if len(small) != len(value):  # few letters are longer when small
+        small = value
+    new = permuted(small, key)
+    return "".join(c.upper() if old.isupper() else c for c, old in zip(new, value)) + ".example"
+
+
 def _luhn(digits: str) -> int:
     """The sum that is a multiple of ten for valid card numbers."""
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits)))
@@ -85,11 +120,19 @@ def _card(value: str, key: bytes) -> str:
     return body + str(-_luhn("".join(filter(str.isdigit, body)) + "0") % 10)
 
 
+def _iban_check(value: str) -> int:
+    """The remainder that is 1 for valid account numbers."""
+    plain = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
 def _iban(value: str, key: bytes) -> str:
-    """Country kept, check digits made to fit."""
-    body = permuted(value[4:], key, ["0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"])
-    number = "".join(str(int(c, 36)) for c in body.replace(" ", "") + value[:2] + "00")
-    return f"{value[:2]}{98 - int(number) % 97:02d}{body}"
+    """Country kept. Check digits are made to fit where they did, and elsewhere do not come to fit."""
+    letters = ["0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+    if _iban_check(value) != 1:
+        return value[:2] + _permuted_within(value[2:], key, letters, lambda found: _iban_check(value[:2] + found) != 1)
+    body = permuted(value[4:], key, letters)
+    return f"{value[:2]}{98 - _iban_check(value[:2] + '00' + body):02d}{body}"
 
 
 def _address(value: str, key: bytes) -> str:
@@ -127,13 +170,11 @@ def with_surrogates(text: str, key: bytes) -> tuple[str, dict[str, int]]:
 
     def secret(m: re.Match) -> str:
         found["secret"] += 1
-        if not m[2]:
-            return "AKIA" + permuted(m[0][4:], key, KEY_LETTERS)
-        return m[1] + permuted(m[2], key, HEX if re.fullmatch("[0-9a-f]+", m[2]) else ALPHABETS)
+        return m[1] + _secret(m[2], key) if m[2] else _secret(m[0], key)
 
     def email(m: re.Match) -> str:
         found["email"] += 1
-        return permuted(m[0], key) + ".example"
+        return _email(m[0], key)
 
     def number(m: re.Match) -> str:
         if not _valid(m.lastgroup, m[0]):
