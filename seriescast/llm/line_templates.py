@@ -6,8 +6,11 @@ variable field; what remains is the line's template. Leaves and words are
 only counted, so a leaf of any size is spread over all tasks.
 
 A template is boilerplate if it recurs in documents that are otherwise their
-own text. Copies of a document share all their lines; these support no
-template, so that a text is never lost because it was copied.
+own text. Copies of a document share all their lines; most of their text
+recurs, and so they support no template by themselves. In such documents what
+stands next to a line tells a notice that is longer than the posts above it,
+with other neighbours nearly everywhere, from a line of a copied text, whose
+neighbours are copied too. So a text is never lost because it was copied.
 """
 
 from __future__ import annotations
@@ -39,21 +42,33 @@ def recurring_lines(docs: DataFrame, min_docs: int = 5) -> DataFrame:
     """(doc_id, text_hash, line) for the lines of ``docs`` (doc_id, text) to drop; ``line`` is the masked line's hash.
 
     A line goes if its template is in ``min_docs`` documents or more of which
-    most text does not recur. Lines of fewer than three words are never meant.
+    most text does not recur, or between lines that differ in at least half of
+    its documents. Lines of one or two words count only without digits: they
+    have no variable fields.
     """
-    parsed = F.transform(F.split("text", "\n"), lambda raw: F.struct(F.length(raw).alias("chars"), _spaced(raw).alias("spaced")))
-    lines = docs.where("text IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").alias("doc_chars"), F.explode(parsed).alias("parsed")
+    spaced = F.transform(F.split("text", "\n"), lambda raw: F.struct(F.length(raw).alias("chars"), _spaced(raw).alias("spaced")))
+    filled = docs.where("text IS NOT NULL").select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").alias("doc_chars"),
+        F.filter(spaced, lambda line: line.spaced != "").alias("parsed"),
+    )
+    openings = F.transform("parsed", lambda line: F.xxhash64(_masked(F.substring_index(line.spaced, " ", DEPTH))))
+    beside = F.arrays_zip(
+        "parsed", openings.alias("opening"), F.concat(F.array(F.lit(None).cast("long")), openings).alias("before"),
+        F.slice(openings, F.lit(2), F.greatest(F.size("parsed"), F.lit(1))).alias("after"),
     )
     n_words = F.length("spaced") - F.length(F.replace("spaced", F.lit(" "))) + 1
-    lines = lines.select("doc_id", "text_hash", "doc_chars", "parsed.*").withColumn("n_words", n_words).where(F.col("n_words") >= DEPTH)
-    lines = lines.withColumn("leaf", F.xxhash64("n_words", _masked(F.substring_index("spaced", " ", DEPTH))))
+    lines = filled.select("doc_id", "text_hash", "doc_chars", F.explode(beside).alias("line")).where("line.parsed IS NOT NULL")
+    lines = lines.select("doc_id", "text_hash", "doc_chars", "line.parsed.*", "line.opening", "line.before", "line.after")
+    lines = lines.withColumn("n_words", n_words).where((F.col("n_words") >= DEPTH) | ~F.rlike("spaced", F.lit(r"\d")))
+    lines = lines.withColumn("leaf", F.xxhash64("n_words", "opening"))
     doc = ["doc_id", "text_hash"]
 
     leaves = lines.select("leaf", *doc).distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
     leaves = written(leaves, "line-leaves")
     places = lines.join(broadcast_if_small(leaves, BROADCAST_ROWS), "leaf", "left_semi").withColumn("masked", _masked(F.col("spaced")))
-    places = places.select(*doc, "doc_chars", "leaf", F.split("masked", " ").alias("words"), F.xxhash64("masked").alias("line"), "chars")
+    places = places.select(
+        *doc, "doc_chars", "leaf", F.split("masked", " ").alias("words"), F.xxhash64("masked").alias("line"), "chars", "before", "after"
+    )
     places = written(places, "lines")
 
     distinct = places.groupBy("leaf", "line").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("n"))
@@ -76,12 +91,23 @@ def recurring_lines(docs: DataFrame, min_docs: int = 5) -> DataFrame:
     def recurring(rows: DataFrame) -> DataFrame:
         return rows.select("template", *doc).distinct().groupBy("template").count().where(F.col("count") >= min_docs).select("template")
 
-    repeated = used.join(recurring(used), "template", "left_semi")
+    def of_these(rows: DataFrame, templates: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(written(templates, "templates"), BROADCAST_ROWS), "template", "left_semi")
+
+    repeated = written(of_these(used, recurring(used)), "repeated-lines")
     own = repeated.groupBy(*doc).agg(F.sum("chars").alias("chars"), F.first("doc_chars").alias("doc_chars"))
-    copies = own.where("2 * chars > doc_chars").select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash"))
+    copies = written(own.where("2 * chars > doc_chars").select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")), "copies")
     is_copy = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("text_hash") == F.col("copy_hash"))
-    boilerplate = recurring(repeated.join(copies, is_copy, "left_anti"))
-    return used.join(boilerplate, "template", "left_semi").select(*doc, "line").distinct()
+    supported = recurring(repeated.join(copies, is_copy, "left_anti"))
+
+    # A side with few neighbours is where documents begin or end, and tells nothing.
+    sides = {side: (F.count(side), F.count_distinct(side)) for side in ("before", "after")}
+    counts = [e.alias(f"{side}_{name}") for side, both in sides.items() for name, e in zip(("all", "kinds"), both)]
+    beside = repeated.join(copies, is_copy, "left_semi").groupBy("template").agg(*counts)
+    open_end = {side: F.col(f"{side}_all") < min_docs for side in sides}
+    differ = {side: (F.col(f"{side}_kinds") >= min_docs) & (2 * F.col(f"{side}_kinds") >= F.col(f"{side}_all")) for side in sides}
+    alone = beside.where((open_end["before"] | differ["before"]) & (open_end["after"] | differ["after"]) & (differ["before"] | differ["after"]))
+    return of_these(repeated, supported.union(alone.select("template")).distinct()).select(*doc, "line").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 5) -> DataFrame:

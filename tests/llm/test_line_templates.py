@@ -25,5 +25,24 @@ def test_templates_go_and_copies_stay_whole(make_docs, odd_rows):
     assert {r.lines_dropped for r in got} == {0, 1, 2}
 
 
+def test_long_notices_go_from_short_posts_and_edited_copies_stay_whole(make_docs):
+    """A notice of 60 words under, above or between posts of 40; copies in which single lines were edited."""
+    notice = own(600, 60)
+    shapes = [lambda i: [own(i, 40), notice], lambda i: [notice, own(i, 40)], lambda i: [own(i, 40), notice, own(i + 300, 5)]]
+    posts = [(i, "\n".join(shapes[i % 3](i))) for i in range(200)]
+    article = [own(700 + k, 20) for k in range(10)]
+    copies = [(1000 + i, "\n".join(line + f" edit{chr(97 + i)}" if k == i % 10 else line for k, line in enumerate(article))) for i in range(24)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(make_docs(posts + copies)).collect()}
+    for doc_id, text in posts:
+        assert got[doc_id] == "\n".join(line for line in text.split("\n") if line != notice)
+    assert all(got[doc_id] == text for doc_id, text in copies)
+
+
+def test_recurring_short_lines_go(make_docs):
+    rows = [(i, f"{own(i)}\nRead more\nShare\n{i} 12\nonly {own(i, 1)}\n{own(i + 40)}") for i in range(9)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(make_docs(rows)).collect()}
+    assert got == {i: f"{own(i)}\n{i} 12\nonly {own(i, 1)}\n{own(i + 40)}" for i in range(9)}
+
+
 def test_empty_table(make_docs):
     assert drop_recurring_lines(make_docs([])).count() == 0
