@@ -4,12 +4,14 @@ Markup is stripped so that each block element is a line, and a line's weight
 is the length of its text outside links. Sums over a sliding window of lines
 are zero along menus and other page furniture and surge where running text
 begins. The text between such a surge and the next dive to zero is kept,
-whole, if it anywhere reaches the density of running text.
+whole, if it anywhere reaches the density of running text, and so is shorter
+text between two such stretches.
 
 Elements that say what they are help: navigation, forms, adverts, comments
-and the like weigh nothing. A class, id or role is only a hint of that: an element
-with most of the page's text is looked into if no running text is left without it. If an ``article`` or ``main`` element holds
-most of the text, only its lines count.
+and the like weigh nothing. A class, id or role is only a hint of that: an
+element with most of the page's text is looked into if no running text is left
+without it. If most of the running text found lies in an ``article`` or ``main``
+element, that element's lines are the text.
 """
 
 from __future__ import annotations
@@ -144,11 +146,6 @@ def _page_lines(html: str) -> list[tuple[str, int, str]]:
 def main_text(html: str | None) -> str:
     """The page's main text, its blocks joined by an empty line; empty for null and for pages without text."""
     lines = _page_lines(html or "")
-    total = sum(weight for _, weight, _ in lines)
-    for element in ("article", "main"):
-        own = [line for line in lines if line[2] == element]
-        if own and 2 * sum(weight for _, weight, _ in own) >= total:
-            return "\n\n".join(text for text, _, _ in own)
     spans: list[tuple[int, int, int]] = []  # (densest window, start, end) from each surge to its dive
     start, densest = None, 0
     for i in range(len(lines) + 1):
@@ -159,16 +156,20 @@ def main_text(html: str | None) -> str:
             spans.append((densest, start, i))
             start = None
         densest = max(densest, window)
-    if spans and max(spans)[0] >= DENSE:
-        spans = [s for s in spans if s[0] >= DENSE]
-    else:
-        spans = [max(spans)] if spans else []
-    kept = []
-    for _, a, b in spans:
-        while not lines[a][1]:  # the window sees the surge before it comes
-            a += 1
-        kept += [text for text, _, _ in lines[a:b] if text]
-    return "\n\n".join(kept)
+    dense = [s for s in spans if s[0] >= DENSE] or [max(spans)] if spans else []
+    weight_of = {element: 0 for element in ("article", "main", "")}
+    for _, a, b in dense:
+        for _, weight, element in lines[a:b]:
+            weight_of[element] += weight
+    for element in ("article", "main"):
+        if dense and 2 * weight_of[element] >= sum(weight_of.values()):  # its short lines belong to it, too
+            return "\n\n".join(text for text, _, inside in lines if inside == element)
+    if not dense:
+        return ""
+    start, end = dense[0][1], dense[-1][2]
+    while not lines[start][1]:  # the window sees the surge before it comes
+        start += 1
+    return "\n\n".join(text for text, _, _ in lines[start:end] if text)  # short lines between running text are part of it
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

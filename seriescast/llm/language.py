@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,13 +109,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 share += [0.0] * len(part)
                 continue
             each = np.stack([model.score(w) for w in words]).astype(np.float64)
+            lettered = pc.fill_null(pc.match_substring_regex(part, r"\pL"), False).to_numpy(zero_copy_only=False)
             ends = np.cumsum(per_text)
             totals = np.stack([np.append(0, np.cumsum(s[codes])) for s in each.T], axis=1)
             totals = totals[ends] - totals[ends - per_text]
             chances = np.exp(totals - totals.max(axis=1, keepdims=True))
             chances /= chances.sum(axis=1, keepdims=True)
-            best += [model.languages[k] if n else UNKNOWN for k, n in zip(chances.argmax(axis=1), per_text)]
-            share += np.where(per_text > 0, chances.max(axis=1), 0.0).tolist()
+            best += [model.languages[k] if known else UNKNOWN for k, known in zip(chances.argmax(axis=1), lettered)]
+            share += np.where(lettered, chances.max(axis=1), 0.0).tolist()
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(share, pa.float64())], ["lang_pred", "score"])
 
     # Not deterministic for the optimizer, which else repeats the call for a filter on its result.

@@ -18,7 +18,10 @@ from seriescast.llm.tables import written
 
 #: Hexadecimal digits of the key that a round adds: 256 candidates between two others.
 DIGITS = 2
-KEY_DIGITS = 32
+KEY_DIGITS, TEXT_DIGITS = 32, 16
+
+#: Equal texts are parted only if they outweigh this share of a shard.
+GROUP_SHARE = 0.2
 TASK_BYTES = 256 << 20
 
 #: Sorts after every hexadecimal digit.
@@ -32,7 +35,7 @@ def _hex(value: Column) -> Column:
 def find_splitters(keys: DataFrame, n_shards: int, tolerance: float) -> list[str]:
     """Cuts that part ``keys`` (key, size) into ``n_shards`` of equal size; a cut belongs to the shard after it.
 
-    Each is within ``tolerance`` of a shard's mean size, or lies at the edge of a single key.
+    Each is within ``tolerance`` of a shard's mean size, or lies at the edge of a single key or of equal texts.
     """
     total = keys.agg(F.sum("size")).first()[0] or 0
     slack = tolerance * total / n_shards
@@ -53,7 +56,8 @@ def find_splitters(keys: DataFrame, n_shards: int, tolerance: float) -> list[str
                     break
                 below += cell.size
             before, after = target - below, below + cell.size - target
-            if min(before, after) <= slack or cell.single or digits == KEY_DIGITS:
+            whole = cell.single or digits == KEY_DIGITS or digits == TEXT_DIGITS and cell.size <= GROUP_SHARE * total / n_shards
+            if min(before, after) <= slack or whole:
                 cuts[i] = cell.cell if before <= after else cell.cell + AFTER
                 del open_cuts[i]
             else:
@@ -65,8 +69,8 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, row_bytes: int = 16, toleranc
     """``docs`` with the columns ``size``, ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard).
 
     A row's size is its text's UTF-8 bytes, none for null, plus ``row_bytes``.
-    Shards have nearly the same size; equal texts share a shard unless that
-    would make sizes uneven. Rows with the same doc_id and text are alike and
+    Shards have nearly the same size; equal texts share a shard unless they
+    weigh more than a fifth of one. Rows with the same doc_id and text are alike and
     lie together. Columns of ``docs`` with the added names are replaced.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + row_bytes

@@ -27,6 +27,12 @@ def test_text_between_surge_and_dive_of_unmarked_lines():
     assert main_text(SOUP) == f"Head\n\n{WORDS}\n\nShort.\n\n{WORDS}"
 
 
+def test_short_text_between_running_text_stays():
+    advert = "<div class='ad'><p>Buy</p><p>this</p><p>now</p><p>here</p></div>"
+    page = f"<div><a href='/'>Home</a></div><div><p>{WORDS}</p>{advert}<p>A short turn.</p>{advert}<p>{WORDS}</p></div>"
+    assert main_text(page) == f"{WORDS}\n\nA short turn.\n\n{WORDS}"
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

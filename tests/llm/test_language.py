@@ -19,9 +19,9 @@ def test_odd_rows(make_docs, odd_rows):
     known = make_docs([(i, t, lang) for i, (t, lang) in enumerate([("the end of it", "en"), ("das Ende davon", "de"), (None, "xx"), ("lost", None)])])
     model = train_language_model(known, texts_per_language=10)
     assert model.languages == ["de", "en"]
-    rows = odd_rows + [(50, "The ending"), (51, "zum Ende, davor")]
+    rows = odd_rows + [(50, "The ending"), (51, "zum Ende, davor"), (52, "\u0301 \u0301\u0308")]
     got = {r.text: r for r in identify_languages(make_docs(rows).withColumn("score", F.lit("x")), model).collect()}
-    for text in (None, "", " \n\t ", "...", "12 34  56"):
+    for text in (None, "", " \n\t ", "...", "12 34  56", "\u0301 \u0301\u0308"):
         assert (got[text].lang_pred, got[text].score) == ("und", 0)
     assert got["The ending"].lang_pred == "en" and got["zum Ende, davor"].lang_pred == "de"
     assert all(0 <= r.score <= 1 for r in got.values())

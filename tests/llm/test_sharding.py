@@ -6,7 +6,7 @@ from seriescast.llm.sharding import shard_by_bytes
 
 
 def test_even_sizes_gapless_slots_and_nothing_lost(make_docs, odd_rows):
-    rows = [r for r in odd_rows if r[0] != 6] + [(100 + i, f"text {i} " * (i % 40)) for i in range(3000)]
+    rows = odd_rows + [(100 + i, f"text {i} " * (i % 40)) for i in range(3000)]
     got = shard_by_bytes(make_docs(rows), n_shards=7).collect()
     assert Counter((r.doc_id, r.text) for r in got) == Counter(rows)
     assert all(r.size == len((r.text or "").encode()) + 16 for r in got)
@@ -23,7 +23,7 @@ def test_even_sizes_gapless_slots_and_nothing_lost(make_docs, odd_rows):
 def test_equal_texts_stay_together_unless_they_outweigh_a_shard(make_docs):
     rows = [(i, f"text {i // 3} with some words") for i in range(900)]
     shards = defaultdict(set)
-    for r in shard_by_bytes(make_docs(rows), n_shards=5, tolerance=0.02).collect():
+    for r in shard_by_bytes(make_docs(rows), n_shards=5).collect():
         shards[r.text].add(r.shard)
     assert all(len(s) == 1 for s in shards.values())
     hot = shard_by_bytes(make_docs([(i, "the same") for i in range(500)]), n_shards=5)
