@@ -7,6 +7,8 @@ last returns the packed training sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,13 @@ from seriescast.llm.token_ids import tokenizer_spec
 from seriescast.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame, names: list[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage`` of ``docs``, whose own columns of these ``names`` are kept from being replaced by it."""
+    held = {name: f"_own_{name}" for name in names if name in docs.columns}
+    kept = stage(docs.withColumnsRenamed(held)).drop(*held)
+    return kept.withColumnsRenamed({aside: name for name, aside in held.items()}).select(docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the corpus's languages; a missing ``lang`` is filled in.
 
@@ -29,14 +38,19 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = train_language_model(docs)
     if not model.languages:
         return docs
-    found = identify_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+    def known(rows: DataFrame) -> DataFrame:
+        found = identify_languages(rows, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
+        return found.withColumn("lang", F.coalesce("lang", "lang_pred"))
+
+    return _set_aside(docs, ["lang_pred", "score"], known)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that recur across documents."""
-    kept = drop_recurring_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return _set_aside(
+        docs, ["lines_dropped"], lambda rows: drop_recurring_lines(rows).withColumn("n_chars", F.length("text").cast("long"))
+    )
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
