@@ -7,7 +7,7 @@ than one on average. Two sets that are similar enough then expect to share at
 least one bucket in each run, and runs are repeated until the expected recall
 is met. A bucket that is still large is split again on further n-grams of its
 sets; small ones are compared by brute force, with the exact similarity. Two
-sets may part in a split, so each set goes to more than one bucket below it.
+sets may part in a split, so sets of a large bucket take part in further runs.
 
 Texts with equal sets are one node of the join. Of the pairs found in a
 bucket only what is needed is handed on: an edge from each set to the first
@@ -76,30 +76,25 @@ def unpacked(raw: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(steps).view("<u4").reshape(-1), dtype=np.uint32)
 
 
-def chosen_paths(grams: np.ndarray, paths: np.ndarray, threshold: float, draws: float = 1.0) -> np.ndarray:
-    """The buckets of a set below ``paths``: each path's random order of n-grams puts some of the set's below the limit.
-
-    Two similar sets share ``draws`` buckets below a path on average, or more.
-    """
+def chosen_paths(grams: np.ndarray, paths: np.ndarray, threshold: float) -> np.ndarray:
+    """The buckets of a set below ``paths``: each path's random order of n-grams puts some of the set's below the limit."""
     keys = _mixed(grams.astype(np.uint64)[None, :] ^ _mixed(paths.view(np.uint64))[:, None])
-    chosen = keys <= np.uint64(min(2**64 - 1, int(2**64 * draws / (threshold * max(1, len(grams))))))
+    chosen = keys <= np.uint64(min(2**64 - 1, int(2**64 / (threshold * max(1, len(grams))))))
     return _mixed(keys[chosen] + np.uint64(1)).view(np.int64)
 
 
-def runs_needed(recall: float) -> tuple[int, float]:
-    """The runs, and the buckets to share in a split, for which two similar sets are found with chance ``recall``.
+def runs_needed(recall: float) -> tuple[int, int]:
+    """The runs of every set, and those of sets in large buckets, for which two similar sets are found with chance ``recall``.
 
-    Similar sets share one bucket or more a run on average. They are missed if
-    they share none in any run, or part in the splits of all that they share.
+    Similar sets share one bucket or more a run on average, and as many below
+    each bucket that is split. They are missed if they share none in the first
+    runs, or part in the splits of all runs; half the misses allowed are for each.
     """
-    runs, draws = math.ceil(-math.log((1 - recall) / 2)), 1.0
-    while True:
-        together = 1.0
-        for _ in range(SPLITS):
-            together = 1 - math.exp(-draws * together)
-        if math.exp(-runs * together) <= 1 - recall:
-            return runs, draws
-        draws += 0.25
+    missed, kept = 1 - recall, 1.0
+    for _ in range(SPLITS):
+        kept = 1 - math.exp(-kept)
+    first = math.ceil(-math.log(missed / 2))
+    return first, math.ceil(-math.log(missed - math.exp(-first)) / kept)
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -173,14 +168,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
     of fewer words is one n-gram. Texts without words, null among them, are
     copies of each other. A class without any doc_id has a null class_id.
     """
-    runs, draws = runs_needed(recall)
+    first_runs, all_runs = runs_needed(recall)
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in text_slices(batch["text"]):
                 sets = ngram_sets(texts, words)
-                buckets = [chosen_paths(s, np.arange(runs), threshold) for s in sets]
+                buckets = [chosen_paths(s, np.arange(first_runs), threshold) for s in sets]
                 ends = np.cumsum([0, *map(len, buckets)])
                 raw = [packed(s) for s in sets]
                 nodes = [hashlib.blake2b(b, digest_size=16).digest() for b in raw]
@@ -192,7 +187,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(at, BLOCK)
-                below = [chosen_paths(unpacked(g.as_py()), np.array(p.as_py()), threshold, draws) for g, p in zip(part["grams"], part["paths"])]
+                below = [chosen_paths(unpacked(g.as_py()), np.array(p.as_py()), threshold) for g, p in zip(part["grams"], part["paths"])]
                 nodes = part["node"].take(pa.array(np.repeat(np.arange(len(below)), [len(b) for b in below])))
                 yield pa.record_batch([nodes, pa.array(np.concatenate(below), pa.int64())], names=["node", "bucket"])
 
@@ -226,15 +221,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
 
     cells = sized(sets.select("node", F.explode("buckets").alias("bucket")).distinct())
     small, large = F.col("n") <= BLOCK, F.col("n") > BLOCK
-    done = cells.where(small)
-    for _ in range(SPLITS):
-        crowded = cells.where(large).groupBy("node").agg(F.collect_set("bucket").alias("paths"))  # a few a run at most
-        if crowded.isEmpty():
-            break
-        again = sets.select("node", "grams").join(crowded, "node").dropDuplicates(["node"])
-        cells = sized(again.select("node", "grams", "paths").mapInArrow(split, "node binary, bucket long").distinct())
-        done = done.union(cells.where(small))
-    done = done.union(cells.where(large)).groupBy("node").agg(F.collect_set(F.struct("bucket", "n")).alias("cells"))
+    done, crowded = cells.where(small), cells.where(large)
+    if not crowded.isEmpty():
+        again = sets.select("node", "grams").join(crowded.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+        paths = again.select("node", F.sequence(F.lit(first_runs), F.lit(all_runs - 1)).cast("array<long>").alias("paths"))
+        for level in range(SPLITS + 1):  # first the further runs, then the splits
+            cells = sized(again.join(paths, "node").select("node", "grams", "paths").mapInArrow(split, "node binary, bucket long").distinct())
+            done, crowded = done.union(cells.where(small)), crowded.union(cells.where(large)) if level == 0 else cells.where(large)
+            paths = crowded.groupBy("node").agg(F.collect_set("bucket").alias("paths"))  # a few a run at most
+    done = done.union(crowded).groupBy("node").agg(F.collect_set(F.struct("bucket", "n")).alias("cells"))
 
     # Each set is needed once, however many copies it has.
     once = sets.select("node", "grams").join(done, "node", "left_semi").groupBy("node").agg(F.first("grams").alias("grams"))

@@ -65,12 +65,12 @@ def test_classes_and_links_match_all_pairs(make_docs, edited, monkeypatch, block
 def test_recall_holds_in_split_buckets():
     """Pairs of random sets, just similar enough, that part in all runs if every bucket is split to the last level."""
     rng = np.random.default_rng(3)
-    (runs, draws), missed = near_join.runs_needed(0.999), 0
+    runs, missed = near_join.runs_needed(0.999)[1], 0
     for _ in range(3000):
         whole = rng.integers(0, 2**32, 100, dtype=np.uint32)
         a, b = (near_join.chosen_paths(s, np.arange(runs), 0.8) for s in (whole, whole[:80]))
         for _ in range(near_join.SPLITS):
-            a, b = (near_join.chosen_paths(s, paths, 0.8, draws) for s, paths in ((whole, a), (whole[:80], b)))
+            a, b = (near_join.chosen_paths(s, paths, 0.8) for s, paths in ((whole, a), (whole[:80], b)))
         missed += not np.intersect1d(a, b).size
     assert missed <= 9
 
