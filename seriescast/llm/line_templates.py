@@ -51,19 +51,27 @@ def recurring_lines(docs: DataFrame, min_docs: int = 5) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").alias("doc_chars"),
         F.filter(spaced, lambda line: line.spaced != "").alias("parsed"),
     )
-    openings = F.transform("parsed", lambda line: F.xxhash64(_masked(F.substring_index(line.spaced, " ", DEPTH))))
+
+    def opening(spaced: Column) -> Column:
+        return F.xxhash64(_masked(F.substring_index(spaced, " ", DEPTH)))
+
+    def to_leaves(lines: DataFrame) -> DataFrame:
+        n_words = F.length("spaced") - F.length(F.replace("spaced", F.lit(" "))) + 1
+        lines = lines.withColumn("n_words", n_words).where((F.col("n_words") >= DEPTH) | ~F.rlike("spaced", F.lit(r"\d")))
+        return lines.withColumn("leaf", F.xxhash64("n_words", "opening"))
+
+    counted = filled.select("doc_id", "text_hash", F.explode("parsed.spaced").alias("spaced")).withColumn("opening", opening(F.col("spaced")))
+    # Lines with the openings of those beside them; the openings are a column of their own, so that they are worked out once.
+    opened = filled.withColumn("opening", F.transform("parsed", lambda line: opening(line.spaced)))
     beside = F.arrays_zip(
-        "parsed", openings.alias("opening"), F.concat(F.array(F.lit(None).cast("long")), openings).alias("before"),
-        F.slice(openings, F.lit(2), F.greatest(F.size("parsed"), F.lit(1))).alias("after"),
+        "parsed", "opening", F.concat(F.array(F.lit(None).cast("long")), "opening").alias("before"),
+        F.slice("opening", F.lit(2), F.greatest(F.size("parsed"), F.lit(1))).alias("after"),
     )
-    n_words = F.length("spaced") - F.length(F.replace("spaced", F.lit(" "))) + 1
-    lines = filled.select("doc_id", "text_hash", "doc_chars", F.explode(beside).alias("line")).where("line.parsed IS NOT NULL")
-    lines = lines.select("doc_id", "text_hash", "doc_chars", "line.parsed.*", "line.opening", "line.before", "line.after")
-    lines = lines.withColumn("n_words", n_words).where((F.col("n_words") >= DEPTH) | ~F.rlike("spaced", F.lit(r"\d")))
-    lines = lines.withColumn("leaf", F.xxhash64("n_words", "opening"))
+    lines = opened.select("doc_id", "text_hash", "doc_chars", F.explode(beside).alias("line")).where("line.parsed IS NOT NULL")
+    lines = to_leaves(lines.select("doc_id", "text_hash", "doc_chars", "line.parsed.*", "line.opening", "line.before", "line.after"))
     doc = ["doc_id", "text_hash"]
 
-    leaves = lines.select("leaf", *doc).distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
+    leaves = to_leaves(counted).select("leaf", *doc).distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
     leaves = written(leaves, "line-leaves")
     places = lines.join(broadcast_if_small(leaves, BROADCAST_ROWS), "leaf", "left_semi").withColumn("masked", _masked(F.col("spaced")))
     places = places.select(
