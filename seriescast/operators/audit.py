@@ -6,6 +6,7 @@ series costs one partial row per map task instead of its raw facts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from seriescast.functions.dates import calendar_day, is_midnight
 
 DEFAULT_KEYS = ("store",)
 
+#: Rows of the fact log that one task groups at a time; what it holds in memory depends on them.
+TASK_ROWS = 500_000
+
 
 def _count_if(cond) -> F.Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
@@ -27,12 +31,14 @@ def fact_quality(facts: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, id_col: s
     distinct row. The facts are hash-partitioned once by (series, fact id),
     which spreads a hot series over all tasks and already clusters both the
     distinct-row and the per-fact aggregation, so those two need no shuffle
-    of their own.
+    of their own. A longer log is dealt over more tasks, not larger ones; for
+    this its rows are counted first.
     """
     keys = list(keys)
     cols = facts.columns
+    usual = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct_rows = (
-        facts.repartition(*keys, id_col)
+        facts.repartition(max(usual, math.ceil(facts.count() / TASK_ROWS)), *keys, id_col)
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )

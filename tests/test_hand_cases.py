@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from seriescast.functions.metrics import error_aggregates
-from seriescast.operators import forecast, linear, prepare, registry
+from seriescast.operators import audit, forecast, linear, prepare, registry
 from seriescast.operators.keys import join_null_safe
 from seriescast.plans.series import fit_status
 
@@ -113,3 +114,11 @@ def test_future_dates_keep_gaps_and_add_the_horizon(spark):
         (2, D(2024, 1, 2), False), (2, D(2024, 1, 3), True), (2, D(2024, 1, 4), True),
     }
     assert forecast.future_dates(frame, ["store"], 0).where("is_future").count() == 0
+
+
+def test_longer_fact_logs_are_checked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(audit, "TASK_ROWS", 10)
+    rows = [(i % 100, dt.datetime(2024, 1, 1), 1, i % 100) for i in range(200)]
+    report = audit.fact_quality(spark.createDataFrame(rows, "fact_id long, date timestamp_ntz, store int, sales long"))
+    assert re.search(r"RepartitionByExpression \[store#\d+, fact_id#\d+L\], 20\b", report._jdf.queryExecution().optimizedPlan().toString())
+    assert [(r.n_rows, r.zero_sales, r.repeats, r.n_facts, r.corrected) for r in report.collect()] == [(200, 2, 100, 100, 0)]
