@@ -126,11 +126,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
     matches = None
     for block in range(blocks):
         some = F.broadcast(items.where(F.pmod("window", F.lit(blocks)) == block))
-        found = held.join(some, "window").select(
+        # A match takes along the words of its window only: the matches of a document are held at once, and would need its length squared.
+        found = held.join(some, "window").withColumn("words", F.slice("words", F.col("doc_at") + 1, WORDS))
+        found = found.select(
             "doc_id", "text_hash", "item_id", "item_at", F.explode(_stretches(F.col("doc_at") - F.col("item_at"), F.col("length"))).alias("stretch"),
             "open",
             F.filter(
-                F.arrays_zip(F.col("item_slots").alias("item"), F.slice("words", F.col("doc_at") + 1, WORDS).alias("doc")),
+                F.arrays_zip(F.col("item_slots").alias("item"), F.col("words").alias("doc")),
                 lambda p: p["item"].isNotNull() & p["doc"].isNotNull(),
             ).alias("values"),
         )
