@@ -41,6 +41,12 @@ def test_capitals_do_not_hide_items(make_docs, spark):
     assert got == {(1, 1): True, (2, 1): True, (3, 2): True}
 
 
+def test_long_text_full_of_items(make_docs, benchmark):
+    """A made-up text that repeats an item hundreds of times; with all its words beside each match it would not fit in memory."""
+    got = find_leaks(make_docs([(1, f"{ITEM}\n" * 800)]), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.verbatim) for r in got] == [(1, 1, True)]
+
+
 def test_empty_tables(make_docs, benchmark):
     assert find_leaks(make_docs([]), benchmark).count() == 0
     assert find_leaks(make_docs([(1, ITEM)]), benchmark.limit(0)).count() == 0
