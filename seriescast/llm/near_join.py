@@ -5,9 +5,12 @@ order of all n-grams, another in each run, decides which: those n-grams of a
 set of size n whose random number is below 1 / (threshold * n), a little more
 than one on average. Two sets that are similar enough then expect to share at
 least one bucket in each run, and runs are repeated until the expected recall
-is met. A bucket that is still large is split again on further n-grams of its
-sets; small ones are compared by brute force, with the exact similarity. Two
-sets may part in a split, so sets of a large bucket take part in further runs.
+is met. Small buckets are compared by brute force, with the exact similarity.
+A large one is mostly due to a common line. Sets with enough other buckets to
+meet similar sets in leave it; if it is still large, it is split again on
+further n-grams of its sets. Two sets may part in a split, so those that are
+split take part in further runs. Variants of one text would stay together in
+every split; a large bucket of these is compared as it is, in blocks.
 
 Texts with equal sets are one node of the join. Of the pairs found in a
 bucket only what is needed is handed on: an edge from each set to the first
@@ -219,16 +222,57 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
         sizes = cells.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         return written(cells.join(sizes, "bucket"), "buckets")
 
+    def of_crowded(crowded: DataFrame, column: str) -> DataFrame:
+        """(node, ``column``) of the sets in these buckets, each once."""
+        nodes = written(crowded.select("node").distinct(), "crowded-sets")
+        return written(sets.select("node", column).join(nodes, "node", "left_semi").dropDuplicates(["node"]), "crowded-sets")
+
+    def variants(crowded: DataFrame, others: DataFrame) -> DataFrame:
+        """The buckets that hold mostly variants of one text: most of their sets also share the first of their other buckets."""
+        other = F.array_min(F.array_except("buckets", F.array("bucket")))
+        shared = crowded.join(others, "node").withColumn("other", other).groupBy("bucket", "n", "other").agg(F.count("other").alias("sharing"))
+        return written(shared.where("2 * sharing > n").select("bucket"), "variants")
+
+    def needed(crowded: DataFrame, held: DataFrame) -> DataFrame:
+        """These buckets without the sets that meet similar sets in the rest of their buckets; ``held`` (node, every) counts all.
+
+        A similar set lacks at most 1 - threshold of a set's n-grams. If it
+        has all those of the crowded buckets, it lacks more of the others.
+        """
+        rest = F.col("every") - F.col("crowded")
+        missed = F.pow((1 - threshold) * F.col("every") / F.greatest(rest, F.lit(1)), rest)
+        counts = crowded.groupBy("node").agg(F.count(F.lit(1)).alias("crowded"))
+        bound = held.join(counts, "node").where(missed > (1 - recall) / 2).select("node")
+        return sized(crowded.join(bound, "node", "left_semi").select("node", "bucket"))
+
+    def below(sets: DataFrame, paths: DataFrame) -> DataFrame:
+        """The buckets of these sets below their paths."""
+        return written(sets.join(paths, "node").select("node", "grams", "paths").mapInArrow(split, "node binary, bucket long").distinct(), "split")
+
     cells = sized(sets.select("node", F.explode("buckets").alias("bucket")).distinct())
     small, large = F.col("n") <= BLOCK, F.col("n") > BLOCK
     done, crowded = cells.where(small), cells.where(large)
     if not crowded.isEmpty():
-        again = sets.select("node", "grams").join(crowded.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-        paths = again.select("node", F.sequence(F.lit(first_runs), F.lit(all_runs - 1)).cast("array<long>").alias("paths"))
-        for level in range(SPLITS + 1):  # first the further runs, then the splits
-            cells = sized(again.join(paths, "node").select("node", "grams", "paths").mapInArrow(split, "node binary, bucket long").distinct())
-            done, crowded = done.union(cells.where(small)), crowded.union(cells.where(large)) if level == 0 else cells.where(large)
-            paths = crowded.groupBy("node").agg(F.collect_set("bucket").alias("paths"))  # a few a run at most
+        others = of_crowded(crowded, "buckets")
+        alike = variants(crowded, others)
+        done = done.union(crowded.join(alike, "bucket", "left_semi").select(cells.columns))
+        held = others.select("node", F.size("buckets").cast("long").alias("every"))
+        cells = needed(crowded.join(alike, "bucket", "left_anti").select(cells.columns), held)
+        done, crowded = done.union(cells.where(small)), cells.where(large)
+    if not crowded.isEmpty():
+        again = of_crowded(crowded, "grams")
+        further = below(again, again.select("node", F.sequence(F.lit(first_runs), F.lit(all_runs - 1)).cast("array<long>").alias("paths")))
+        cells = sized(further)
+        done, crowded = done.union(cells.where(small)), crowded.union(cells.where(large))
+        held = held.union(further.groupBy("node").count()).groupBy("node").agg(F.sum("every").alias("every"))
+        cells = needed(crowded, held)
+        for _ in range(SPLITS):
+            done, crowded = done.union(cells.where(small)), cells.where(large)
+            if crowded.isEmpty():
+                break
+            cells = sized(below(again, crowded.groupBy("node").agg(F.collect_set("bucket").alias("paths"))))  # a few a run at most
+        else:
+            done, crowded = done.union(cells.where(small)), cells.where(large)
     done = done.union(crowded).groupBy("node").agg(F.collect_set(F.struct("bucket", "n")).alias("cells"))
 
     # Each set is needed once, however many copies it has.
