@@ -60,7 +60,9 @@ def recurring_lines(docs: DataFrame, min_docs: int = 5) -> DataFrame:
         lines = lines.withColumn("n_words", n_words).where((F.col("n_words") >= DEPTH) | ~F.rlike("spaced", F.lit(r"\d")))
         return lines.withColumn("leaf", F.xxhash64("n_words", "opening"))
 
-    counted = filled.select("doc_id", "text_hash", F.explode("parsed.spaced").alias("spaced")).withColumn("opening", opening(F.col("spaced")))
+    # An inner explode would first parse all texts once more, to leave out those without lines.
+    counted = filled.select("doc_id", "text_hash", F.explode_outer("parsed.spaced").alias("spaced")).where("spaced IS NOT NULL")
+    counted = counted.withColumn("opening", opening(F.col("spaced")))
     # Lines with the openings of those beside them; the openings are a column of their own, so that they are worked out once.
     opened = filled.withColumn("opening", F.transform("parsed", lambda line: opening(line.spaced)))
     beside = F.arrays_zip(

@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
+from seriescast.llm import line_templates
 from seriescast.llm.line_templates import drop_recurring_lines
+from seriescast.llm.tables import written
 
 
 def own(i, n=12):
@@ -46,3 +48,15 @@ def test_recurring_short_lines_go(make_docs):
 
 def test_empty_table(make_docs):
     assert drop_recurring_lines(make_docs([])).count() == 0
+
+
+def test_texts_are_parsed_once_to_count_lines(make_docs, monkeypatch):
+    plans = {}
+
+    def kept(df, name):
+        plans.setdefault(name, df._jdf.queryExecution().optimizedPlan().toString())
+        return written(df, name)
+
+    monkeypatch.setattr(line_templates, "written", kept)
+    line_templates.recurring_lines(make_docs([(1, "a line\nof two")]))
+    assert plans["line-leaves"].count("split(text") == 1
