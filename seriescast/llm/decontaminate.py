@@ -28,6 +28,9 @@ LITERALS = 2
 #: Windows of items sent to the executors at once; of more, each block is joined by itself.
 BLOCK_WINDOWS = 2_000_000
 
+#: Words of a document taken apart at once. Forms, windows and matches are held for these only; of the whole text, just its words.
+PIECE_WORDS = 2_000
+
 #: What parts words, besides white space.
 PUNCTUATION = r"""[\s.,;:!?"'()\[\]{}<>«»„“”‘’…¿¡*_`|]+"""
 UNITS = (
@@ -62,9 +65,13 @@ def _windows(forms: Column) -> Column:
     return F.when(n >= WORDS, windows).when(forms[0] == "", none).otherwise(F.array(F.xxhash64(forms, n)))
 
 
-def _split(text: str) -> Column:
-    """The text's lower-case ``words``, their ``forms`` with all placeholders and their ``plain`` forms, with those for numbers only."""
-    bare = F.trim(F.regexp_replace(text, PUNCTUATION, " "))
+def _bare(text: str) -> Column:
+    """The text's words, parted by single spaces."""
+    return F.trim(F.regexp_replace(text, PUNCTUATION, " "))
+
+
+def _split(bare: Column) -> Column:
+    """The lower-case ``words``, their ``forms`` with all placeholders and their ``plain`` forms, with those for numbers only."""
     return _once(
         bare,
         lambda b: _once(
@@ -73,13 +80,31 @@ def _split(text: str) -> Column:
     )
 
 
+def _pieces(bare: Column) -> Column:
+    """(start, piece) of the words: ``PIECE_WORDS`` from ``start`` on, and the ``WORDS`` after them.
+
+    A word's form can depend on the word before it. So the window at a piece's
+    first word is left to the piece before, which holds it too.
+    """
+
+    def cut(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - 1, F.lit(PIECE_WORDS))
+        return F.transform(starts, lambda at: F.struct(at.alias("start"), F.array_join(F.slice(words, at + 1, PIECE_WORDS + WORDS), " ").alias("piece")))
+
+    def pieces(b: Column) -> Column:
+        whole = F.array(F.struct(F.lit(0).alias("start"), b.alias("piece")))
+        return F.when(F.length(b) < 2 * PIECE_WORDS, whole).when(b.isNotNull(), _once(F.split(b, " "), cut))
+
+    return _once(bare, pieces)
+
+
 def _item_windows(benchmark: DataFrame) -> DataFrame:
     """The windows of each item, by its forms and by its plain forms, that have enough words of their own.
 
     ``item_slots`` are the window's words, each null unless a placeholder
     stands for it; ``open`` tells whether the window can be found with other names.
     """
-    items = benchmark.select("item_id", "text").distinct().select("item_id", _split("text").alias("split")).select("item_id", "split.*")
+    items = benchmark.select("item_id", "text").distinct().select("item_id", _split(_bare("text")).alias("split")).select("item_id", "split.*")
     both = F.arrays_zip(_windows(F.col("forms")).alias("form"), _windows(F.col("plain")).alias("plain"))
     items = items.select("*", F.posexplode(both).alias("item_at", "both"))
 
@@ -115,40 +140,47 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
     open_at = F.when(F.col("open"), F.col("item_at"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"), F.countDistinct(open_at).alias("n_open_windows"))
 
-    both = _once(_split("text"), lambda s: F.struct(s["words"].alias("words"), _windows(s["forms"]).alias("forms"), _windows(s["plain"]).alias("plain")))
-    held = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), both.alias("both")).select("doc_id", "text_hash", "both.*")
+    # Arrays are columns before they are exploded, or each of their rows would get a copy of the whole; an inner explode would compute them twice.
+    held = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _pieces(_bare("text")).alias("pieces"))
+    held = held.select("doc_id", "text_hash", F.inline_outer("pieces"))
+    both = _once(_split(F.col("piece")), lambda s: F.struct(s["words"].alias("words"), _windows(s["forms"]).alias("forms"), _windows(s["plain"]).alias("plain")))
+    held = held.select("doc_id", "text_hash", "start", both.alias("both")).select("doc_id", "text_hash", "start", "both.*")
     changed = F.zip_with("forms", "plain", lambda form, plain: F.when(form != plain, plain))  # what is equal is compared once
-    held = held.select("doc_id", "text_hash", "words", F.size("forms").alias("n"), F.concat("forms", changed).alias("windows"))
-    # The array is a column before it is exploded, or each of its rows would get a copy of all words; an inner explode would compute it twice.
-    held = held.select("doc_id", "text_hash", "words", "n", F.posexplode_outer("windows").alias("at", "window"))
-    held = held.withColumn("doc_at", F.col("at") % F.col("n")).drop("at", "n")
+    held = held.select("doc_id", "text_hash", "start", "words", F.size("forms").alias("n"), F.concat("forms", changed).alias("windows"))
+    held = held.select("doc_id", "text_hash", "start", "words", "n", F.posexplode_outer("windows").alias("at", "window"))
+    held = held.withColumn("piece_at", F.col("at") % F.col("n")).where("start = 0 OR piece_at > 0").drop("at", "n")
     blocks = math.ceil(items.count() / BLOCK_WINDOWS) or 1
     matches = None
     for block in range(blocks):
         some = F.broadcast(items.where(F.pmod("window", F.lit(blocks)) == block))
-        # A match takes along the words of its window only: the matches of a document are held at once, and would need its length squared.
-        found = held.join(some, "window").withColumn("words", F.slice("words", F.col("doc_at") + 1, WORDS))
-        found = found.select(
-            "doc_id", "text_hash", "item_id", "item_at", F.explode(_stretches(F.col("doc_at") - F.col("item_at"), F.col("length"))).alias("stretch"),
-            "open",
-            F.filter(
-                F.arrays_zip(F.col("item_slots").alias("item"), F.col("words").alias("doc")),
-                lambda p: p["item"].isNotNull() & p["doc"].isNotNull(),
-            ).alias("values"),
+        # A match takes along the words of its window only: the matches of a piece are held at once, and would need its length squared.
+        # They are compared with the item's after the matches are written, as Spark would put off cutting them out until then.
+        found = held.join(some, "window").select(
+            "doc_id", "text_hash", "item_id", "item_at", (F.col("start") + F.col("piece_at") - F.col("item_at")).alias("item_start"),
+            "length", "open", "item_slots", F.slice("words", F.col("piece_at") + 1, WORDS).alias("words"),
         )
         matches = found if matches is None else matches.union(found)
 
-    same = F.forall("values", lambda p: p["item"] == p["doc"])
-    held_items = matches.groupBy("doc_id", "text_hash", "item_id", "stretch").agg(
-        F.size(F.collect_set("item_at")).alias("n"),
-        F.size(F.collect_set(open_at)).alias("n_open"),
-        F.size(F.collect_set(F.when(same, F.col("item_at")))).alias("n_same"),
-        F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
+    stretch = ["doc_id", "text_hash", "item_id", "stretch"]
+    matches = written(matches, "benchmark-matches")
+    values = F.filter(
+        F.arrays_zip(F.col("item_slots").alias("item"), F.col("words").alias("doc")), lambda p: p["item"].isNotNull() & p["doc"].isNotNull()
+    )
+    matches = matches.withColumn("values", values).withColumn("same", F.forall("values", lambda p: p["item"] == p["doc"]))
+    matches = matches.withColumn("stretch", F.explode(_stretches(F.col("item_start"), F.col("length"))))
+    windows = matches.groupBy(*stretch, "item_at").agg(F.bool_or("open").alias("open"), F.bool_or("same").alias("same"))
+    windows = windows.groupBy(stretch).agg(F.count("*").alias("n"), F.count_if("open").alias("n_open"), F.count_if("same").alias("n_same"))
+    # A long text can have any number of values for an item, so they are counted as rows and never gathered.
+    values = matches.select(*stretch, F.explode("values").alias("value")).select(*stretch, "value.*").distinct()
+    values = values.groupBy(stretch).agg(
+        F.count("*").alias("pairs"), F.countDistinct("item").alias("of_item"), F.countDistinct("doc").alias("of_doc")
     )
+    counts = ["n", "n_open", "n_same", "pairs", "of_item", "of_doc"]
+    held_items = windows.unionByName(values, allowMissingColumns=True).groupBy(stretch).agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in counts])
+
     share = F.greatest(F.col("n") / F.col("n_windows"), F.try_divide("n_open", "n_open_windows"))
     same_share = F.col("n_same") / F.col("n_windows")
-    pairs, of_item, of_doc = (F.size(x) for x in ("values", F.array_distinct("values.item"), F.array_distinct("values.doc")))
-    consistent = F.least(of_item, of_doc) >= F.lit(least_share) * pairs
+    consistent = F.least("of_item", "of_doc") >= F.lit(least_share) * F.col("pairs")
     return (
         held_items.join(sizes, "item_id")
         .where((share >= least_share) & consistent | (same_share >= least_share))

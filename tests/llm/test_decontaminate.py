@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from seriescast.llm import decontaminate
 from seriescast.llm.decontaminate import find_leaks
@@ -47,6 +48,26 @@ def test_long_text_full_of_items(make_docs, benchmark):
     assert [(r.doc_id, r.item_id, r.verbatim) for r in got] == [(1, 1, True)]
 
 
+@pytest.mark.parametrize("words", [1, 5, 7])
+def test_items_across_pieces_of_a_text(make_docs, benchmark, monkeypatch, words):
+    """Texts taken apart a few words at a time hold the same items; the made-up ones have them at any place of a piece."""
+    other = ITEM.replace("Anna", "Mary").replace("Tom", "Paul").replace("12", "500").replace("3 dollars", "8 euros")
+    rows = [(k, f"{'lead ' * k}{ITEM if k % 2 else other} and the end") for k in range(8)] + [(8, "one two three"), (9, f"{'lead ' * 11}one two three"), (10, None)]
+    monkeypatch.setattr(decontaminate, "PIECE_WORDS", words)
+    got = {(r.doc_id, r.item_id, r.share): r.verbatim for r in find_leaks(make_docs(rows), benchmark).collect()}
+    assert got == {(k, 1, 1.0): k % 2 == 1 for k in range(8)} | {(8, 2, 1.0): True}
+
+
+def test_no_task_takes_a_long_text_apart_at_once(spark):
+    """A made-up text of 50,000 words is split into pieces of bounded length that hold every word."""
+    words = [f"w{i}" for i in range(50_000)]
+    text = spark.createDataFrame([(" ".join(words),)], "text string")
+    pieces = text.select(F.inline(decontaminate._pieces(decontaminate._bare("text")))).orderBy("start").collect()
+    size = decontaminate.PIECE_WORDS
+    assert [r.start for r in pieces] == list(range(0, 50_000, size))
+    assert all(r.piece.split(" ") == words[r.start : r.start + size + decontaminate.WORDS] for r in pieces)
+
+
 def test_empty_tables(make_docs, benchmark):
     assert find_leaks(make_docs([]), benchmark).count() == 0
     assert find_leaks(make_docs([(1, ITEM)]), benchmark.limit(0)).count() == 0
